@@ -134,8 +134,11 @@ def farthest_pair(pairs: DataFrame) -> DataFrame:
 
     One row ``(d2, id_a, id_b)``, or no row without pairs.
     """
-    best = F.min_by(F.struct("d2", "id_a", "id_b"), F.struct(-F.col("d2"), F.col("id_a"), F.col("id_b")))
-    return pairs.agg(best.alias("b")).where(F.col("b").isNotNull()).select("b.d2", "b.id_a", "b.id_b")
+    # Two cheap passes (a max, then the few pairs reaching it) beat one pass
+    # that compares whole structs for every pair.
+    top = pairs.agg(F.max("d2")).scalar()
+    return (pairs.where(F.col("d2") >= top).select("d2", "id_a", "id_b")
+            .orderBy("id_a", "id_b").limit(1))
 
 
 # --------------------------------------------------------------------------- small sets
@@ -157,6 +160,17 @@ def centers_array(centers: DataFrame) -> Column:
     return as_array(centers.select("center_id", "v"), ["center_id", "v"])
 
 
+def attach_array(df: DataFrame, small: DataFrame, fields: list[str], name: str) -> DataFrame:
+    """``df`` with a column ``name`` holding all of ``small`` as one array of structs.
+
+    The one-row packed table is broadcast and joined on a constant key, so
+    ``df`` keeps its partitioning and is not shuffled.  Use only for inputs
+    whose size is bounded and checked (centers, samples).
+    """
+    packed = small.agg(F.collect_list(F.struct(*fields)).alias(name)).withColumn("_one", F.lit(1))
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one").drop("_one")
+
+
 def checked_size(df: DataFrame, limit: int, what: str) -> int:
     """Row count of a set that is about to be shipped whole; fails above ``limit``."""
     n = df.count()
@@ -178,10 +192,10 @@ def _nearest(points: DataFrame, centers: DataFrame, dim: int | None) -> DataFram
     n = checked_size(centers, SMALL_SET_LIMIT, "center set")
     if n == 0:
         raise ValueError("the center set is empty")
-    cs = centers_array(centers)
-    scored = F.transform(cs, lambda c: F.struct(sq_dist(F.col("v"), c["v"], dim).alias("d2"),
-                                                c["center_id"].alias("center_id")))
-    return points.select("point_id", F.array_min(scored).alias("m"))
+    with_centers = attach_array(points.select("point_id", "v"), centers, ["center_id", "v"], "_cs")
+    scored = F.transform("_cs", lambda c: F.struct(sq_dist(F.col("v"), c["v"], dim).alias("d2"),
+                                                   c["center_id"].alias("center_id")))
+    return with_centers.select("point_id", F.array_min(scored).alias("m"))
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, dim: int | None = None) -> DataFrame:
@@ -249,9 +263,9 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED, dim: i
     aggregate with a partial phase.
     """
     sample = sample_points(points, k, seed)
-    arr = as_array(sample, ["point_id", "v"])
-    far = F.array_max(F.transform(arr, lambda s: sq_dist(F.col("v"), s["v"], dim)))
-    return points.agg(F.coalesce(F.sqrt(F.max(far)), F.lit(0.0)).alias("diameter"))
+    with_sample = attach_array(points.select("v"), sample, ["v"], "_s")
+    far = F.array_max(F.transform("_s", lambda s: sq_dist(F.col("v"), s["v"], dim)))
+    return with_sample.agg(F.coalesce(F.sqrt(F.max(far)), F.lit(0.0)).alias("diameter"))
 
 
 def approx_average_pairwise_distance(points: DataFrame, sample_size: int = 16384,
@@ -263,7 +277,9 @@ def approx_average_pairwise_distance(points: DataFrame, sample_size: int = 16384
     shrinks like 1/sqrt(sample_size).  When the set is no larger than the
     sample the value is exact.  Null with fewer than two points.
     """
+    spark = points.sparkSession
     sample = points.select("point_id", "v", sample_rank(seed).alias("_r")) \
-        .orderBy("_r", "point_id").limit(sample_size).select("point_id", "v")
+        .orderBy("_r", "point_id").limit(sample_size).select("point_id", "v") \
+        .repartition(spark.sparkContext.defaultParallelism)
     pairs = all_pairs(sample, dim, n=sample_size, method="broadcast")
     return pairs.agg(F.avg(F.sqrt("d2")).alias("avg_distance_estimate"))
