@@ -21,102 +21,26 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa import storage
+from dispersa.operators import kernels
 from dispersa.operators.centers import coreset, farthest_first
 from dispersa.operators.distance import all_pairs, farthest_pair, sampled_diameter, DEFAULT_SEED
 
 # Candidate count up to which the hull survivors are paired directly.
 HULL_PAIR_LIMIT = 4096
 
-# Points handed to one hull reduction task in the later levels.
-HULL_TASK_POINTS = 50_000
+HULL_TASK_POINTS = kernels.HULL_TASK_POINTS
 
 _HULL_SCHEMA = "point_id long, x double, y double"
 
 
 # --------------------------------------------------------------------------- planar hull
 
-def _cross(ax, ay, bx, by, px, py):
-    return (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-
-
-def _hull_reduce(ids: np.ndarray, x: np.ndarray, y: np.ndarray):
-    """Indices of a superset of the convex hull vertices of the points.
-
-    Equal locations keep only their smallest id.  Points strictly inside the
-    octagon of the eight extreme points are dropped with vectorized tests,
-    then a monotone chain that keeps collinear boundary points runs on the
-    rest.
-    """
-    if len(ids) == 0:
-        return np.zeros(0, dtype=np.int64)
-    order = np.lexsort((ids, y, x))
-    xs, ys = x[order], y[order]
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (xs[1:] != xs[:-1]) | (ys[1:] != ys[:-1])
-    idx = order[first]
-    if len(idx) <= 3:
-        return idx
-    px, py = x[idx], y[idx]
-    extremes = [np.argmin(px), np.argmin(px + py), np.argmin(py), np.argmax(px - py),
-                np.argmax(px), np.argmax(px + py), np.argmax(py), np.argmin(px - py)]
-    poly = []
-    for e in extremes:
-        if not poly or poly[-1] != e:
-            poly.append(e)
-    if len(poly) > 1 and poly[0] == poly[-1]:
-        poly.pop()
-    if len(poly) >= 3:
-        inside = np.ones(len(idx), dtype=bool)
-        scale = max(float(np.ptp(px)), float(np.ptp(py)), 1e-300)
-        for a, b in zip(poly, poly[1:] + poly[:1]):
-            if px[a] == px[b] and py[a] == py[b]:
-                continue
-            c = _cross(px[a], py[a], px[b], py[b], px, py)
-            inside &= c > 1e-9 * scale * scale
-        idx = idx[~inside]
-        px, py = x[idx], y[idx]
-    if len(idx) <= 3:
-        return idx
-    # idx is still sorted by (x, y): monotone chain, popping only clockwise turns.
-    pts = list(zip(px.tolist(), py.tolist(), range(len(idx))))
-
-    def chain(seq):
-        out = []
-        for p in seq:
-            while len(out) >= 2 and _cross(out[-2][0], out[-2][1], out[-1][0], out[-1][1], p[0], p[1]) < 0:
-                out.pop()
-            out.append(p)
-        return out
-
-    lower = chain(pts)
-    upper = chain(reversed(pts))
-    keep = sorted({p[2] for p in lower} | {p[2] for p in upper})
-    return idx[np.array(keep, dtype=np.int64)]
-
-
-def _hull_partition(batches):
-    ids = np.zeros(0, dtype=np.int64)
-    xs = np.zeros(0)
-    ys = np.zeros(0)
-    for pdf in batches:
-        ids = np.concatenate([ids, pdf["point_id"].to_numpy(dtype=np.int64)])
-        xs = np.concatenate([xs, pdf["x"].to_numpy(dtype=np.float64)])
-        ys = np.concatenate([ys, pdf["y"].to_numpy(dtype=np.float64)])
-        if len(ids) > 4 * HULL_TASK_POINTS:
-            keep = _hull_reduce(ids, xs, ys)
-            ids, xs, ys = ids[keep], xs[keep], ys[keep]
-    keep = _hull_reduce(ids, xs, ys)
-    yield pd.DataFrame({"point_id": ids[keep], "x": xs[keep], "y": ys[keep]})
-
-
 def hull_candidates(points: DataFrame) -> DataFrame:
     """Planar points that may be convex hull vertices: ``(point_id, v)``.
 
@@ -125,12 +49,12 @@ def hull_candidates(points: DataFrame) -> DataFrame:
     vertex (with the smallest id at its location, per partition) survives.
     """
     flat = points.select("point_id", F.col("v")[0].alias("x"), F.col("v")[1].alias("y"))
-    cand = flat.mapInPandas(_hull_partition, _HULL_SCHEMA)
+    cand = flat.mapInPandas(kernels.hull_partition, _HULL_SCHEMA)
     cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
     n = cand.count()
     while n > HULL_PAIR_LIMIT:
         parts = max(1, math.ceil(n / HULL_TASK_POINTS))
-        nxt = cand.repartition(parts).mapInPandas(_hull_partition, _HULL_SCHEMA)
+        nxt = cand.repartition(parts).mapInPandas(kernels.hull_partition, _HULL_SCHEMA)
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         m = nxt.count()
         cand.unpersist()
@@ -202,47 +126,6 @@ def diameter(points: DataFrame, method: str = "exact", k: int | None = None,
 
 # --------------------------------------------------------------------------- greedy matching
 
-def greedy_matching_local(ids: np.ndarray, vectors: np.ndarray, k: int) -> list[int]:
-    """Greedy max-distance matching on a small in-memory set (ids ascending).
-
-    Pairs are compared by squared distance, summed over coordinates left to
-    right like the Spark expressions; ties go to the smallest (id_a, id_b).
-    """
-    m = len(ids)
-    if k >= m:
-        return [int(i) for i in ids]
-    d2 = np.zeros((m, m))
-    for j in range(vectors.shape[1]):
-        diff = vectors[:, j][:, None] - vectors[:, j][None, :]
-        d2 = d2 + diff * diff
-    usable = np.triu(np.ones((m, m), dtype=bool), 1)
-    picked: list[int] = []
-    for _ in range(k // 2):
-        masked = np.where(usable, d2, -1.0)
-        flat = int(np.argmax(masked))
-        a, b = divmod(flat, m)
-        picked += [a, b]
-        usable[[a, b], :] = False
-        usable[:, [a, b]] = False
-    if k % 2 == 1:
-        rest = [i for i in range(m) if i not in set(picked)]
-        picked.append(rest[0])
-    return [int(ids[i]) for i in picked]
-
-
-def _mean_distance(vectors: np.ndarray) -> float | None:
-    m = len(vectors)
-    if m < 2:
-        return None
-    total, count = 0.0, 0
-    for i in range(m):
-        for j in range(i + 1, m):
-            d = vectors[i] - vectors[j]
-            total += math.sqrt(float(sum(x * x for x in d)))
-            count += 1
-    return total / count
-
-
 def match_within_groups(points: DataFrame, k: int, group_cols: list[str] | None = None) -> DataFrame:
     """Greedy matching inside each group of a bounded set (such as a coreset).
 
@@ -261,19 +144,7 @@ def match_within_groups(points: DataFrame, k: int, group_cols: list[str] | None
         T.StructField("avg_distance", T.DoubleType()),
     ])
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("point_id", kind="stable")
-        ids = pdf["point_id"].to_numpy(dtype=np.int64)
-        vecs = np.array([np.asarray(v, dtype=np.float64) for v in pdf["v"]])
-        chosen = greedy_matching_local(ids, vecs, k)
-        pos = {int(i): n for n, i in enumerate(ids)}
-        avg = _mean_distance(vecs[[pos[c] for c in chosen]])
-        out = pd.DataFrame({"rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
-                            "point_id": np.array(chosen, dtype=np.int64),
-                            "avg_distance": [avg] * len(chosen)})
-        for c in gcols:
-            out.insert(0, c, pdf[c].iloc[0])
-        return out[[f.name for f in schema.fields]]
+    solve = kernels.matching_solver(k, gcols, [f.name for f in schema.fields])
 
     out = keyed.select(*gcols, "point_id", "v").groupBy(*gcols).applyInPandas(solve, schema)
     return out.drop("_grp") if not group_cols else out
