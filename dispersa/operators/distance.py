@@ -11,9 +11,9 @@ joins, chosen by the checked size of the input:
   B(B+1)/2 independent cartesian tasks.  Nothing of size n² is shuffled:
   aggregates run right after the join.
 
-Operators against a small set (centers, samples) never join: the small set
-is a scalar subquery holding one array, and each point is scored against it
-in place, so the points are not shuffled at all.
+Operators against a small set (centers, samples) pack the set, whose size
+is checked, into one array row that is broadcast; each point is scored
+against it in place, so the points are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -65,9 +65,30 @@ def _pair_blocks(n: int, parallelism: int) -> int:
     return max(1, min(b, max(1, n // 2)))
 
 
+def _coords(dim: int | None, prefix: str) -> list[Column]:
+    """The coordinates as plain double columns ``<prefix>0..`` when ``dim`` is
+    known (reading a double column in generated code is much cheaper than
+    reading an array element, and a pair loop reads every coordinate n²
+    times), else the whole vector as ``<prefix>``."""
+    if dim is None:
+        return [F.col("v").alias(prefix)]
+    return [F.col("v").getItem(i).alias(f"{prefix}{i}") for i in range(dim)]
+
+
+def _pair_d2(dim: int | None, a: str, b: str) -> Column:
+    """Squared distance between the coordinate columns made by :func:`_coords`."""
+    if dim is None:
+        return sq_dist(a, b)
+    total = None
+    for i in range(dim):
+        d = F.col(f"{a}{i}") - F.col(f"{b}{i}")
+        total = d * d if total is None else total + d * d
+    return total
+
+
 def all_pairs(points: DataFrame, dim: int | None = None, n: int | None = None,
               method: str = "auto", blocks: int | None = None) -> DataFrame:
-    """Every unordered pair of different points: ``(id_a, id_b, v_a, v_b, d2)``.
+    """Every unordered pair of different points: ``(id_a, id_b, d2)``.
 
     ``id_a < id_b`` and ``d2`` is the squared distance.  ``method`` is
     ``broadcast``, ``blocks`` or ``auto`` (broadcast when the checked point
@@ -79,10 +100,13 @@ def all_pairs(points: DataFrame, dim: int | None = None, n: int | None = None,
             n = pts.count()
         method = "broadcast" if n <= BROADCAST_POINTS else "blocks"
     if method == "broadcast":
-        a = pts.select(F.col("point_id").alias("id_a"), F.col("v").alias("v_a"))
-        b = pts.select(F.col("point_id").alias("id_b"), F.col("v").alias("v_b"))
+        # The work per row is the whole broadcast side, so spread the streamed
+        # side over several tasks per core whatever its size in bytes.
+        tasks = 4 * points.sparkSession.sparkContext.defaultParallelism
+        a = pts.select(F.col("point_id").alias("id_a"), *_coords(dim, "a")).repartition(tasks)
+        b = pts.select(F.col("point_id").alias("id_b"), *_coords(dim, "b"))
         joined = a.join(F.broadcast(b), F.col("id_a") < F.col("id_b"))
-        return joined.select("id_a", "id_b", "v_a", "v_b", sq_dist("v_a", "v_b", dim).alias("d2"))
+        return joined.select("id_a", "id_b", _pair_d2(dim, "a", "b").alias("d2"))
     if method != "blocks":
         raise ValueError("method must be auto, broadcast or blocks")
     spark = points.sparkSession
@@ -92,22 +116,14 @@ def all_pairs(points: DataFrame, dim: int | None = None, n: int | None = None,
     blocked = pts.withColumn("_b", F.pmod(F.xxhash64("point_id"), nb).cast("int"))
     # A point of block b is the left side of pairs (b, c >= b) and the right
     # side of pairs (a <= b, b).
-    left = blocked.select(F.col("point_id").alias("x_id"), F.col("v").alias("x_v"),
-                          F.col("_b").alias("_pa"),
-                          F.explode(F.sequence(F.col("_b"), nb - 1)).alias("_pb"))
-    right = blocked.select(F.col("point_id").alias("y_id"), F.col("v").alias("y_v"),
-                           F.col("_b").alias("_pb"),
-                           F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_pa"))
+    left = blocked.select(F.col("_b").alias("_pa"), F.explode(F.sequence(F.col("_b"), nb - 1)).alias("_pb"),
+                          F.col("point_id").alias("x_id"), *_coords(dim, "a"))
+    right = blocked.select(F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("_pa"), F.col("_b").alias("_pb"),
+                           F.col("point_id").alias("y_id"), *_coords(dim, "b"))
     joined = left.join(right, ["_pa", "_pb"]).where(
         (F.col("_pa") < F.col("_pb")) | (F.col("x_id") < F.col("y_id")))
-    swap = F.col("x_id") > F.col("y_id")
-    return joined.select(
-        F.when(swap, F.col("y_id")).otherwise(F.col("x_id")).alias("id_a"),
-        F.when(swap, F.col("x_id")).otherwise(F.col("y_id")).alias("id_b"),
-        F.when(swap, F.col("y_v")).otherwise(F.col("x_v")).alias("v_a"),
-        F.when(swap, F.col("x_v")).otherwise(F.col("y_v")).alias("v_b"),
-        sq_dist("x_v", "y_v", dim).alias("d2"),
-    )
+    return joined.select(F.least("x_id", "y_id").alias("id_a"), F.greatest("x_id", "y_id").alias("id_b"),
+                         _pair_d2(dim, "a", "b").alias("d2"))
 
 
 def pairwise_distances(points: DataFrame, dim: int | None = None, method: str = "auto") -> DataFrame:
