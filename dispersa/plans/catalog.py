@@ -31,8 +31,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _docs(spark, folder, num_partitions=None):
-    return text.read_documents(_table(spark, folder, "text_lines"), num_partitions)
+def _docs(spark, folder, num_partitions=None, keep=()):
+    # Only the columns a query needs go through the de-duplicating shuffle.
+    return text.read_documents(_table(spark, folder, "text_lines"), num_partitions, keep=list(keep))
 
 
 def _items(spark, folder):
@@ -50,7 +51,7 @@ def _depots(spark, folder):
 # --------------------------------------------------------------------------- text
 
 def read_documents(spark, folder):
-    return _docs(spark, folder, K)
+    return _docs(spark, folder, K, keep=["file_path"])
 
 
 def count_documents(spark, folder):
@@ -62,7 +63,7 @@ def term_counts(spark, folder):
 
 
 def term_counts_by_file(spark, folder):
-    return words.term_counts_by_file(_docs(spark, folder))
+    return words.term_counts_by_file(_docs(spark, folder, keep=["file_path"]))
 
 
 def word_count(spark, folder):

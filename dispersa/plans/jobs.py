@@ -65,7 +65,7 @@ def word_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_docs = docs.count()
-        words.word_count(docs, "partition", k).write.mode("overwrite").parquet(out)
+        words.word_count(docs, "partition", k).write.mode("errorifexists").parquet(out)
     finally:
         docs.unpersist()
     stats = words.length_stats(spark.read.parquet(out))
@@ -106,10 +106,10 @@ def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
                 r = first[0]
                 raise ValueError(f"invalid label line {r['line_id']} ({r['reason']}): {r['line']!r}")
         else:
-            bad.select("line_id", "line", "reason").write.mode("overwrite").parquet(f"{out}/quarantine")
+            bad.select("line_id", "line", "reason").write.mode("errorifexists").parquet(f"{out}/quarantine")
         items = parsed.where(F.col("reason").isNull()).select("item_id", "class")
         counts = classes.class_count(items, k)
-        counts.write.mode("overwrite").parquet(f"{out}/counts")
+        counts.write.mode("errorifexists").parquet(f"{out}/counts")
         top = classes.most_frequent_class(items).collect()
         biggest = classes.max_partition_size(items, k).collect()[0]["max_partition_size"]
     finally:
@@ -120,7 +120,7 @@ def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
         "partitions": k,
         "max_partition_size": biggest,
     }
-    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.mode("overwrite").text(
+    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.mode("errorifexists").text(
         f"{out}/report")
     log.info("class count report: %s", report)
     return classes.order_by_class(spark.read.parquet(f"{out}/counts"))
@@ -220,7 +220,7 @@ def word_count_merge(text_lines: DataFrame, store: str, start, end) -> DataFrame
     merged = spark.createDataFrame([], "line_id bigint")
     counts = spark.createDataFrame([], "word string, n bigint")
     if vs:
-        paths = [f"{store}/version={v:09d}" for v in vs]
+        paths = [tables.version_path(spark, store, v) for v in vs]
         merged = spark.read.schema(MERGE_SCHEMA).parquet(*paths).where(
             F.col("kind") == "line").select("line_id")
         counts = stored_word_counts(spark, store)
