@@ -159,21 +159,10 @@ def farthest_pair(pairs: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- small sets
 
-def as_array(small: DataFrame, fields: list[str], order: list[str] | None = None) -> Column:
-    """A scalar subquery holding ``small`` as one array of structs.
-
-    Use only for inputs whose size is bounded by a parameter (centers,
-    samples); the array travels with the plan to every task.
-    """
-    packed = F.collect_list(F.struct(*fields))
-    if order:
-        packed = F.array_sort(packed)
-    return small.agg(packed.alias("a")).scalar()
-
-
 def centers_array(centers: DataFrame) -> Column:
-    """Centers ``(center_id, v)`` as one array of ``struct(center_id, v)``."""
-    return as_array(centers.select("center_id", "v"), ["center_id", "v"])
+    """Centers ``(center_id, v)`` as one array of ``struct(center_id, v)``, a
+    scalar subquery; use only for center sets whose size has been checked."""
+    return centers.agg(F.collect_list(F.struct("center_id", "v")).alias("a")).scalar()
 
 
 def attach_array(df: DataFrame, small: DataFrame, fields: list[str], name: str) -> DataFrame:

@@ -51,62 +51,77 @@ def _depots(spark, folder):
 # --------------------------------------------------------------------------- text
 
 def read_documents(spark, folder):
+    """Documents of text_lines, one per line of each text, spread over K partitions."""
     return _docs(spark, folder, K, keep=["file_path"])
 
 
 def count_documents(spark, folder):
+    """How many documents text_lines holds (blank lines count, copies do not)."""
     return words.count_documents(_docs(spark, folder))
 
 
 def term_counts(spark, folder):
+    """Occurrences of every word inside every document."""
     return words.term_counts(_docs(spark, folder))
 
 
 def term_counts_by_file(spark, folder):
+    """Word frequencies within each source file."""
     return words.term_counts_by_file(_docs(spark, folder, keep=["file_path"]))
 
 
 def word_count(spark, folder):
+    """Corpus frequency of every word, in one partially aggregated shuffle."""
     return words.word_count(_docs(spark, folder))
 
 
 def word_count_salted(spark, folder):
+    """Word frequencies summed first inside K hash buckets, then per word."""
     return words.word_count(_docs(spark, folder), "salted", K)
 
 
 def word_count_by_partition(spark, folder):
+    """Word frequencies counted inside each of K partitions, then per word."""
     return words.word_count(_docs(spark, folder), "partition", K)
 
 
 def count_distinct_words(spark, folder):
+    """Exact vocabulary size."""
     return words.count_distinct_words(_docs(spark, folder))
 
 
 def average_word_length(spark, folder):
+    """Mean UTF-16 length of the distinct words, truncated and exact."""
     return words.average_word_length(_docs(spark, folder))
 
 
 def top_words(spark, folder):
+    """The ten most frequent words, ranked, ties in code point order."""
     return words.top_words(_docs(spark, folder), TOP_K)
 
 
 def most_frequent_word(spark, folder):
+    """The single most frequent word and its count."""
     return words.most_frequent_word(_docs(spark, folder))
 
 
 def word_count_documents(spark, folder):
+    """Word frequencies of the shared documents table, each line of a text a document."""
     return words.word_count(text.documents_from_texts(_table(spark, folder, "documents")))
 
 
 def approx_distinct_words(spark, folder):
+    """HyperLogLog estimate of the vocabulary size; no word is shuffled."""
     return words.approx_distinct_words(_docs(spark, folder))
 
 
 def heavy_hitter_words(spark, folder):
+    """Words that make up at least 0.1% of all word occurrences, with their counts."""
     return words.heavy_hitter_words(_docs(spark, folder))
 
 
 def word_count_job(spark, folder):
+    """The word count job: document, token and vocabulary counts and the average word length; the frequency table is stored."""
     out = storage.scratch_path(spark, "word-frequencies")
     return jobs.word_count_job(spark, [str(K), f"{folder.rstrip('/')}/text_lines.parquet", out])
 
@@ -121,6 +136,7 @@ def _loaded_at_windows(df: DataFrame, parts: int = 3):
 
 
 def word_count_merge(spark, folder):
+    """Merges text_lines into a stored frequency table in three loading windows (newest first) plus a repeated window."""
     lines = _table(spark, folder, "text_lines")
     store = storage.scratch_path(spark, "word-count-merge")
     windows = _loaded_at_windows(lines)
@@ -133,6 +149,7 @@ def word_count_merge(spark, folder):
 
 
 def ingest_text_lines(spark, folder):
+    """Loads text_lines into a stored document table in growing and repeated runs, each line once."""
     lines = _table(spark, folder, "text_lines")
     store = storage.scratch_path(spark, "documents")
     windows = _loaded_at_windows(lines, 2)
@@ -145,6 +162,7 @@ def ingest_text_lines(spark, folder):
 
 
 def word_count_stream(spark, folder):
+    """Word totals kept by a restartable stream over text_lines."""
     store = storage.scratch_path(spark, "word-totals")
     lines = streams.read_stream(spark, folder, streams.TEXT_LINES_SCHEMA, "text_lines.parquet")
     streams.word_count_stream(lines, store, store + "-checkpoint")
@@ -154,49 +172,60 @@ def word_count_stream(spark, folder):
 # --------------------------------------------------------------------------- classes
 
 def read_labeled_items(spark, folder):
+    """Valid items of label_lines (invalid lines are left out)."""
     return _items(spark, folder)
 
 
 def invalid_label_lines(spark, folder):
+    """The label lines that cannot be parsed, with the reason."""
     return labels.invalid_label_lines(_table(spark, folder, "label_lines"))
 
 
 def class_count(spark, folder):
+    """Items per class, summed inside K buckets of the item id first, in class order."""
     return classes.class_count(_items(spark, folder), K)
 
 
 def class_count_by_partition(spark, folder):
+    """Items per class, counted inside K partitions first, in class order."""
     return classes.class_count_by_partition(_items(spark, folder), K)
 
 
 def most_frequent_class(spark, folder):
+    """The class with the most items and its count."""
     return classes.most_frequent_class(_items(spark, folder))
 
 
 def top_classes(spark, folder):
+    """The five classes with the most items, ranked."""
     return classes.top_classes(_items(spark, folder), SMALL_K)
 
 
 def max_partition_size(spark, folder):
+    """Rows in the largest of K round-robin partitions of the items."""
     return classes.max_partition_size(_items(spark, folder), K)
 
 
 def item_label_conflicts(spark, folder):
+    """Items labeled with two or more different classes."""
     return classes.item_label_conflicts(_items(spark, folder))
 
 
 def class_count_events(spark, folder):
+    """Events per event type of the shared events table, in type order."""
     events = _table(spark, folder, "events").where(F.col("event_type").isNotNull())
     counts = classes.class_totals(events.select("event_type"), "event_type")
     return classes.order_by_class(counts, "event_type")
 
 
 def class_count_job(spark, folder):
+    """The class count job: counts in class order, with the most frequent class, the largest partition and a quarantine of invalid lines stored beside them."""
     out = storage.scratch_path(spark, "class-count")
     return jobs.class_count_job(spark, [str(K), f"{folder.rstrip('/')}/label_lines.parquet", out, "false"])
 
 
 def ingest_label_lines(spark, folder):
+    """Loads label_lines into a stored item table and a quarantine, each line id once, over a repeated run."""
     lines = _table(spark, folder, "label_lines")
     store = storage.scratch_path(spark, "items")
     ingest.ingest_label_lines(lines, store)
@@ -205,6 +234,7 @@ def ingest_label_lines(spark, folder):
 
 
 def class_count_stream(spark, folder):
+    """Class totals kept by a restartable stream over label_lines, invalid lines quarantined."""
     store = storage.scratch_path(spark, "class-totals")
     lines = streams.read_stream(spark, folder, streams.LABEL_LINES_SCHEMA, "label_lines.parquet")
     streams.class_count_stream(lines, store, store + "-quarantine", store + "-checkpoint")
@@ -214,14 +244,17 @@ def class_count_stream(spark, folder):
 # --------------------------------------------------------------------------- point lines
 
 def read_points(spark, folder):
+    """Valid points of pickup_lines, any dimension (invalid lines are left out)."""
     return points.read_points(_table(spark, folder, "pickup_lines"), strict=False)
 
 
 def invalid_point_lines(spark, folder):
+    """The point lines that cannot be used, with the reason."""
     return points.invalid_point_lines(_table(spark, folder, "pickup_lines"))
 
 
 def ingest_point_lines(spark, folder):
+    """Loads pickup_lines into a stored point table and a quarantine, each line id once, over a repeated run."""
     lines = _table(spark, folder, "pickup_lines")
     store = storage.scratch_path(spark, "points")
     ingest.ingest_point_lines(lines, store)
@@ -232,6 +265,7 @@ def ingest_point_lines(spark, folder):
 # --------------------------------------------------------------------------- pickups
 
 def upsert_pickups(spark, folder):
+    """Current pickups after merging the feed in loading windows, newest first, with one window merged twice."""
     rows = _table(spark, folder, "pickups")
     store = storage.scratch_path(spark, "current-pickups")
     windows = _loaded_at_windows(rows)
@@ -247,6 +281,7 @@ def upsert_pickups(spark, folder):
 
 
 def pickups_stream_upsert(spark, folder):
+    """Current pickups kept by a restartable stream over the feed."""
     store = storage.scratch_path(spark, "current-pickups-stream")
     rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
     streams.pickups_stream_upsert(rows, store, store + "-checkpoint")
@@ -254,98 +289,122 @@ def pickups_stream_upsert(spark, folder):
 
 
 def invalid_pickups(spark, folder):
+    """Current pickups no point job can use, with the reason."""
     return points.invalid_pickups(_table(spark, folder, "pickups"))
 
 
 def count_points(spark, folder):
+    """How many pickup points there are."""
     return distance.count_points(_pickup_points(spark, folder))
 
 
 def count_distinct_points(spark, folder):
+    """Pickup points, distinct locations and unordered pairs."""
     return distance.count_distinct_points(_pickup_points(spark, folder))
 
 
 def pairwise_distances(spark, folder):
+    """The distance of every unordered pair of pickup points."""
     return distance.pairwise_distances(_pickup_points(spark, folder), 2)
 
 
 def average_pairwise_distance(spark, folder):
+    """Exact mean distance over all unordered pairs of pickup points."""
     return distance.average_pairwise_distance(_pickup_points(spark, folder), 2)
 
 
 def approx_average_pairwise_distance(spark, folder):
+    """Mean pairwise distance estimated from a seeded uniform sample of pickup points."""
     return distance.approx_average_pairwise_distance(_pickup_points(spark, folder), seed=SEED, dim=2)
 
 
 def cross_distances(spark, folder):
+    """The distance from every pickup point to every depot."""
     return distance.cross_distances(_pickup_points(spark, folder), _depots(spark, folder), 2)
 
 
 def distance_to_centers(spark, folder):
+    """Each pickup point's distance to its nearest depot."""
     return distance.distance_to_centers(_pickup_points(spark, folder), _depots(spark, folder), 2)
 
 
 def nearest_center(spark, folder):
+    """Each pickup point's nearest depot, ties to the smaller id."""
     return distance.nearest_center(_pickup_points(spark, folder), _depots(spark, folder), 2)
 
 
 def pickups_per_depot(spark, folder):
+    """Points served by each depot and the farthest of them."""
     return distance.points_per_center(_pickup_points(spark, folder), _depots(spark, folder), 2)
 
 
 def diameter_exact(spark, folder):
+    """The largest distance between two pickup points and that pair."""
     return diversity.diameter_exact(_pickup_points(spark, folder), 2)
 
 
 def sample_points(spark, folder):
+    """Five pickup points drawn uniformly without replacement, by seed."""
     return distance.sample_points(_pickup_points(spark, folder), SMALL_K, SEED)
 
 
 def diameter_sampled(spark, folder):
+    """Diameter estimate: the largest distance from five sampled points to any point."""
     return distance.sampled_diameter(_pickup_points(spark, folder), SMALL_K, SEED, 2)
 
 
 def diameter_k_center(spark, folder):
+    """Diameter estimate: the diameter of five farthest-first centers."""
     return diversity.diameter_of_centers(_pickup_points(spark, folder), SMALL_K, 2)
 
 
 def k_center(spark, folder):
+    """Five farthest-first centers of the pickup points with their radii."""
     return centers.k_center(_pickup_points(spark, folder), SMALL_K, dim=2)
 
 
 def k_center_radius(spark, folder):
+    """Covering radius of the five farthest-first centers."""
     return centers.k_center_radius(_pickup_points(spark, folder), SMALL_K, dim=2)
 
 
 def k_center_per_group(spark, folder):
+    """Five farthest-first centers inside each dispatch base."""
     return centers.k_center_per_group(_pickup_points(spark, folder, ["base_code"]), SMALL_K, "base_code", 2)
 
 
 def coreset(spark, folder):
+    """Five farthest-first points inside each of four id buckets."""
     return centers.coreset(_pickup_points(spark, folder), SMALL_K, L, 2)
 
 
 def k_center_from_coreset(spark, folder):
+    """Farthest-first centers of the four-bucket coreset, with the covering radius over all points."""
     return centers.k_center_from_coreset(_pickup_points(spark, folder), SMALL_K, L, 2)
 
 
 def diverse_matching(spark, folder):
+    """Five pickup points chosen by greedy farthest-pair matching."""
     return diversity.diverse_matching(_pickup_points(spark, folder), SMALL_K, 2)
 
 
 def maximize_diversity(spark, folder):
+    """Five diverse pickup points: greedy matching on the four-bucket coreset."""
     return diversity.maximize_diversity(_pickup_points(spark, folder), SMALL_K, L, 2).select("rank", "point_id")
 
 
 def diameter_job(spark, folder):
+    """The diameter job: exact, sampled and k-center diameters side by side."""
     return jobs.diameter_job(spark, [str(SMALL_K), f"{folder.rstrip('/')}/pickups.parquet"])
 
 
 def diversity_job(spark, folder):
+    """The diversity job: five points through a stored four-bucket coreset, with their average distance."""
     return jobs.diversity_job(spark, [str(SMALL_K), str(L), f"{folder.rstrip('/')}/pickups.parquet"])
 
 
 def k_center_stream(spark, folder):
+    """Five centers kept in bounded memory by a restartable stream over the feed."""
     store = storage.scratch_path(spark, "center-summary")
     rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
     streams.k_center_stream(rows, store, store + "-checkpoint", SMALL_K)
@@ -353,6 +412,7 @@ def k_center_stream(spark, folder):
 
 
 def diversity_stream(spark, folder):
+    """A diverse five-point subset of everything a restartable stream over the feed has seen."""
     store = storage.scratch_path(spark, "coreset-summary")
     rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
     streams.diversity_stream(rows, store, store + "-checkpoint", SMALL_K, L)
@@ -362,14 +422,17 @@ def diversity_stream(spark, folder):
 # --------------------------------------------------------------------------- stored vectors
 
 def invalid_feature_vectors(spark, folder):
+    """Feature vectors point jobs must skip, with the reason."""
     return points.invalid_feature_vectors(_table(spark, folder, "feature_vectors"))
 
 
 def diversity_per_collection(spark, folder):
+    """Five diverse vectors inside each feature vector collection."""
     pts = points.feature_points(_table(spark, folder, "feature_vectors"))
     return diversity.maximize_diversity(pts, SMALL_K, L, group_cols=["collection"])
 
 
 def diversity_embeddings(spark, folder):
+    """Five diverse embedding vectors through a four-bucket coreset, with their average distance."""
     pts = points.embedding_points(_table(spark, folder, "embeddings"))
     return diversity.maximize_diversity(pts, SMALL_K, L)

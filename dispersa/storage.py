@@ -64,22 +64,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def table_dir(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/"), *parts])
-
-
 __all__ = [
     "CHECKPOINT_CONF",
     "checkpoint",
     "list_dirs",
-    "local_path",
     "path_exists",
     "scratch_path",
     "shared_dir",
-    "table_dir",
 ]
