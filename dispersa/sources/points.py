@@ -51,10 +51,12 @@ def parse_point_lines(point_lines: DataFrame) -> DataFrame:
         F.when(early.isNull(), F.transform("_f", lambda f: f.cast("double"))).alias("v"),
         early.alias("_early"),
     )
-    # The usual dimension of each file: a small table, one row per file.
+    # The usual dimension of each file: a small table, one row per file.  The
+    # numeric test is counted rather than filtered, so both branches share the
+    # same de-duplicating exchange.
     per_file = (
-        parsed.where(F.col("_early").isNull())
-        .groupBy("file_path", "dim").count()
+        parsed.groupBy("file_path", "dim").agg(F.count(F.when(F.col("_early").isNull(), 1)).alias("count"))
+        .where(F.col("count") > 0)
         .groupBy("file_path")
         .agg(F.min_by("dim", F.struct(-F.col("count"), F.col("dim"))).alias("_file_dim"))
     )
@@ -151,8 +153,8 @@ def classify_vectors(vectors: DataFrame, id_col: str, vec_col: str,
     distinct = dedupe_by_key(vectors.select(id_col, *group_cols, vec_col), id_col)
     with_len = distinct.withColumn("_len", F.size(vec_col))
     usual = (
-        with_len.where(F.col(vec_col).isNotNull())
-        .groupBy(*group_cols, "_len").count()
+        with_len.groupBy(*group_cols, "_len").agg(F.count(F.when(F.col(vec_col).isNotNull(), 1)).alias("count"))
+        .where(F.col("count") > 0)
         .groupBy(*group_cols)
         .agg(F.min_by("_len", F.struct(-F.col("count"), F.col("_len"))).alias("_usual"))
     )
