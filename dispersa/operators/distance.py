@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 
 from dispersa.functions.vectors import sq_dist
 
-# Largest point count broadcast whole to every task in a pair join.
-BROADCAST_POINTS = 200_000
+# Largest estimated size of the point set broadcast whole to every task in a
+# pair join (id plus 8 bytes per coordinate per point).  Above it the block
+# join runs, which is several times slower per pair but needs no copy of the
+# whole set in any task.
+BROADCAST_BYTES = 256 * 1024 * 1024
+ASSUMED_DIM = 64
 
 # Largest center or sample set kept as one array value.
 SMALL_SET_LIMIT = 100_000
@@ -91,14 +95,15 @@ def all_pairs(points: DataFrame, dim: int | None = None, n: int | None = None,
     """Every unordered pair of different points: ``(id_a, id_b, d2)``.
 
     ``id_a < id_b`` and ``d2`` is the squared distance.  ``method`` is
-    ``broadcast``, ``blocks`` or ``auto`` (broadcast when the checked point
-    count ``n`` is at most :data:`BROADCAST_POINTS`).
+    ``broadcast``, ``blocks`` or ``auto`` (broadcast while the checked point
+    count ``n`` times the row size stays under :data:`BROADCAST_BYTES`).
     """
     pts = points.select("point_id", "v")
     if method == "auto":
         if n is None:
             n = pts.count()
-        method = "broadcast" if n <= BROADCAST_POINTS else "blocks"
+        row_bytes = 16 + 8 * (dim or ASSUMED_DIM)
+        method = "broadcast" if n * row_bytes <= BROADCAST_BYTES else "blocks"
     if method == "broadcast":
         # The work per row is the whole broadcast side, so spread the streamed
         # side over several tasks per core whatever its size in bytes.
