@@ -10,7 +10,9 @@ Other dimensions pair all points (see :mod:`dispersa.operators.distance`).
 Greedy matching (Hassin, Rubinstein and Tamir): take the farthest pair of
 unchosen points floor(k/2) times, plus the smallest unchosen id for odd k.
 On a full planar point set each pick is a hull-reduced diameter of the
-unchosen points, one distributed pass per pick.  On a coreset, whose size is
+unchosen points, one distributed pass per pick.  In other dimensions one
+pass over all pairs keeps, per point, its best k - 1 partners; the picks
+lie in a short list of pairs kept by both ends.  On a coreset, whose size is
 bounded by k·L, every group is matched in one ``applyInPandas`` task.
 
 Diversity maximization (Ceccarello, Pietracaprina, Pucci and Upfal): the
@@ -22,7 +24,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,6 +167,8 @@ def diverse_matching(points: DataFrame, k: int, dim: int | None = None) -> DataF
     n = pts.count()
     if k >= n:
         ranked = [r["point_id"] for r in pts.select("point_id").orderBy("point_id").collect()]
+    elif dim != 2:
+        ranked = _matching_from_pruned_pairs(pts, k, dim, n)
     else:
         ranked = []
         for _ in range(k // 2):
@@ -177,6 +181,38 @@ def diverse_matching(points: DataFrame, k: int, dim: int | None = None) -> DataF
     return _ranked_frame(spark, ranked)
 
 
+def _matching_from_pruned_pairs(points: DataFrame, k: int, dim: int | None, n: int) -> list[int]:
+    """Greedy matching in one pass over all pairs, for any dimension.
+
+    Before any pick at most k - 2 points are used, so every pick is among the
+    best k - 1 pairs of both its endpoints (order: distance descending, then
+    ids).  Each point keeps those pairs (a windowed top-k, limited inside
+    each task before the shuffle), pairs kept by both ends survive, and every
+    pick lies within the best (k-1)(k-2)+1 of them, a list bounded by k that
+    the driver walks.
+    """
+    ranked: list[int] = []
+    if k >= 2:
+        pairs = all_pairs(points, dim, n=n)
+        ends = pairs.select(F.col("id_a").alias("p"), "id_a", "id_b", "d2").unionByName(
+            pairs.select(F.col("id_b").alias("p"), "id_a", "id_b", "d2"))
+        w = Window.partitionBy("p").orderBy(F.desc("d2"), "id_a", "id_b")
+        top = ends.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k - 1)
+        mutual = top.groupBy("id_a", "id_b", "d2").agg(F.count("*").alias("_ends")).where(F.col("_ends") == 2)
+        short = mutual.orderBy(F.desc("d2"), "id_a", "id_b").limit((k - 1) * (k - 2) + 1).collect()
+        used: set[int] = set()
+        for r in short:
+            if len(ranked) >= 2 * (k // 2):
+                break
+            if r["id_a"] not in used and r["id_b"] not in used:
+                ranked += [r["id_a"], r["id_b"]]
+                used.update((r["id_a"], r["id_b"]))
+    if k % 2 == 1:
+        rest = points.where(~F.col("point_id").isin(ranked)) if ranked else points
+        ranked += _two_smallest(rest)[:1]
+    return ranked
+
+
 def _ranked_frame(spark, ids: list[int]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(int(p)).cast("long").alias("point_id"))
                      for i, p in enumerate(ids)]) if ids else \

@@ -93,6 +93,18 @@ def test_diverse_matching_matches_brute_force(spark, seed):
         assert got == _brute_greedy(rows, k)
 
 
+@pytest.mark.parametrize("seed", [6, 7])
+def test_pruned_matching_in_three_dimensions_matches_brute_force(spark, seed):
+    rng = random.Random(seed)
+    rows = [(i, [float(rng.randint(0, 3)) for _ in range(3)]) for i in range(50)]
+    pts = _points(spark, rows).repartition(3)
+    for k in (1, 2, 3, 6, 7):
+        got = [r["point_id"] for r in diversity.diverse_matching(pts, k, 3).orderBy("rank").collect()]
+        assert got == _brute_greedy(rows, k)
+        unrolled = [r["point_id"] for r in diversity.diverse_matching(pts, k, None).orderBy("rank").collect()]
+        assert unrolled == got
+
+
 def test_matching_fixture(spark):
     pts = _points(spark, RECT)
     assert [r["point_id"] for r in diversity.diverse_matching(pts, 3, 2).orderBy("rank").collect()] == [0, 2, 1]
