@@ -106,6 +106,47 @@ def diameter_exact(points: DataFrame, dim: int | None = None) -> DataFrame:
                                  F.lit(b).cast("long").alias("id_b"))
 
 
+def diameter_per_group(points: DataFrame, group_col: str) -> DataFrame:
+    """Exact diameter of the planar points of each group: ``(group, diameter, id_a, id_b)``.
+
+    Every partition reduces each of its groups to hull candidates, so a group
+    holding a large share of the points is reduced in every task that holds
+    some of it; the candidates are then paired within their group.  Ties go
+    to the smallest ``(id_a, id_b)``; a group with one point has diameter 0.0
+    and null ids, and a group whose points all coincide has its two smallest
+    ids.  Null is a group of its own.
+    """
+    keyed = points.select(F.to_json(F.struct(group_col)).alias("_gk"), group_col, "point_id",
+                          F.col("v")[0].alias("x"), F.col("v")[1].alias("y"))
+    schema = T.StructType([T.StructField("_gk", T.StringType()), points.schema[group_col],
+                           T.StructField("point_id", T.LongType()), T.StructField("x", T.DoubleType()),
+                           T.StructField("y", T.DoubleType())])
+    cand = keyed.mapInPandas(kernels.grouped_hull_partition, schema)
+    a = cand.select("_gk", F.col("point_id").alias("id_a"), F.col("x").alias("ax"), F.col("y").alias("ay"))
+    b = cand.select(F.col("_gk").alias("_gk2"), F.col("point_id").alias("id_b"), F.col("x").alias("bx"),
+                    F.col("y").alias("by"))
+    d2 = (F.col("ax") - F.col("bx")) * (F.col("ax") - F.col("bx")) + \
+        (F.col("ay") - F.col("by")) * (F.col("ay") - F.col("by"))
+    pairs = a.join(b, (F.col("_gk") == F.col("_gk2")) & (F.col("id_a") < F.col("id_b"))).select(
+        "_gk", "id_a", "id_b", d2.alias("d2"))
+    best = pairs.groupBy("_gk").agg(F.min_by(F.struct("d2", "id_a", "id_b"),
+                                           F.struct(-F.col("d2"), F.col("id_a"), F.col("id_b"))).alias("b"))
+    # The two smallest ids of each group, for groups whose points coincide:
+    # two partial aggregates, never a sort of a whole group.
+    first = keyed.groupBy("_gk").agg(F.first(group_col).alias(group_col), F.min("point_id").alias("s1"),
+                                   F.count("*").alias("m"))
+    second = keyed.join(first.select(F.col("_gk").alias("_gk3"), "s1"), F.col("_gk") == F.col("_gk3")) \
+        .where(F.col("point_id") != F.col("s1")).groupBy("_gk").agg(F.min("point_id").alias("s2"))
+    joined = first.join(second, "_gk", "left").join(best, "_gk", "left")
+    positive = F.coalesce(F.col("b.d2") > 0, F.lit(False))
+    return joined.select(
+        group_col,
+        F.when(positive, F.sqrt("b.d2")).otherwise(F.lit(0.0)).alias("diameter"),
+        F.when(positive, F.col("b.id_a")).when(F.col("m") >= 2, F.col("s1")).alias("id_a"),
+        F.when(positive, F.col("b.id_b")).when(F.col("m") >= 2, F.col("s2")).alias("id_b"),
+    )
+
+
 def diameter_of_centers(points: DataFrame, k: int, dim: int | None = None) -> DataFrame:
     """Diameter estimate: the exact diameter of the k farthest-first centers."""
     centers = farthest_first(points, k, dim=dim, keep_vectors=True).select("point_id", "v")

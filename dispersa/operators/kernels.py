@@ -156,3 +156,17 @@ def matching_solver(k: int, group_cols: list[str], out_cols: list[str]):
         return out[out_cols]
 
     return solve
+
+
+def grouped_hull_partition(batches):
+    """mapInPandas kernel: the hull candidates of every group in one partition."""
+    frames = [pdf for pdf in batches]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    for _, part in pdf.groupby("_gk", sort=False, dropna=False):
+        ids = part["point_id"].to_numpy(dtype=np.int64)
+        xs = part["x"].to_numpy(dtype=np.float64)
+        ys = part["y"].to_numpy(dtype=np.float64)
+        keep = _hull_reduce(ids, xs, ys)
+        yield part.iloc[keep]

@@ -338,6 +338,17 @@ def pickups_per_depot(spark, folder):
     return distance.points_per_center(_pickup_points(spark, folder), _depots(spark, folder), 2)
 
 
+def pickups_per_base(spark, folder):
+    """Current pickup points per dispatch base (exact, case kept, null a base of its own), in base order."""
+    pts = _pickup_points(spark, folder, ["base_code"])
+    return classes.order_by_class(classes.class_totals(pts, "base_code"), "base_code")
+
+
+def diameter_per_base(spark, folder):
+    """Exact diameter of each dispatch base's pickup points, with the pair reaching it."""
+    return diversity.diameter_per_group(_pickup_points(spark, folder, ["base_code"]), "base_code")
+
+
 def diameter_exact(spark, folder):
     """The largest distance between two pickup points and that pair."""
     return diversity.diameter_exact(_pickup_points(spark, folder), 2)

@@ -105,6 +105,24 @@ def test_pruned_matching_in_three_dimensions_matches_brute_force(spark, seed):
         assert unrolled == got
 
 
+def test_diameter_per_group_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        g = rng.choice(["hot", "hot", "hot", "b", None, "B"])
+        rows.append((i, [float(rng.randint(0, 9)), float(rng.randint(0, 9))], g))
+    rows += [(1000, [1.0, 1.0], "single"), (1001, [2.0, 2.0], "same"), (1003, [2.0, 2.0], "same"),
+             (1002, [2.0, 2.0], "same")]
+    df = spark.createDataFrame(rows, "point_id long, v array<double>, g string").repartition(6)
+    got = {r["g"]: (r["diameter"], r["id_a"], r["id_b"]) for r in diversity.diameter_per_group(df, "g").collect()}
+    for g in {r[2] for r in rows}:
+        members = [(i, v) for i, v, gg in rows if gg == g]
+        d, a, b = _brute_diameter(members)
+        if len(members) >= 2 and d == 0.0:
+            a, b = sorted(i for i, _ in members)[:2]
+        assert got[g] == (d, a, b), g
+
+
 def test_matching_fixture(spark):
     pts = _points(spark, RECT)
     assert [r["point_id"] for r in diversity.diverse_matching(pts, 3, 2).orderBy("rank").collect()] == [0, 2, 1]
