@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def load_reference_sql() -> dict[str, str]:
+def load_statements() -> dict[str, str]:
     """Query name to SQL text, for every statement in the ``sql`` folder."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

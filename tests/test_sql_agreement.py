@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB on the small tables."""
+"""Every query with a DuckDB statement of its result returns the same rows on the small tables."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ import duckdb
 import pytest
 
 from dispersa.plans import catalog
-from dispersa.plans.reference_sql import load_reference_sql
+from dispersa.plans.statements import load_statements
 
 TABLES = ["text_lines", "label_lines", "pickups", "pickup_lines", "feature_vectors", "center_sets",
           "events", "documents", "embeddings"]
-SQL = load_reference_sql()
+SQL = load_statements()
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +48,7 @@ def _sort_key(row):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference_sql(spark, duck, small_dir, name):
+def test_query_matches_its_sql(spark, duck, small_dir, name):
     want = sorted((_norm(tuple(r)) for r in duck.execute(SQL[name]).fetchall()), key=_sort_key)
     got = sorted((_norm(tuple(r)) for r in getattr(catalog, name)(spark, small_dir).collect()), key=_sort_key)
     assert len(got) == len(want)
