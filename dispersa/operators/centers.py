@@ -212,9 +212,9 @@ def _farthest_first_in_plan(points: DataFrame, k: int, group_cols: list[str], st
             # Fold the centers so far into a stored column, so later rounds
             # compare against new centers only and the plan stays small.
             folded = state.select("_g", *group_cols, "point_id", "v", d2.alias("_base"))
-            folded = storage.checkpoint(folded.persist(StorageLevel.MEMORY_AND_DISK))
+            folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
             held.append(folded)
-            state = folded
+            state = storage.checkpoint(folded)
             pending = {g: [] for g in pending}
         for r in best:
             g, b = r["_g"], r["b"]

@@ -64,7 +64,11 @@ def hull_candidates(points: DataFrame) -> DataFrame:
         if parts == 1 or m >= n:
             break
         n = m
-    return cand.select("point_id", F.array("x", "y").alias("v"))
+    # The caller unpersists the returned frame when it is done with it.
+    out = cand.select("point_id", F.array("x", "y").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    cand.unpersist()
+    return out
 
 
 def _two_smallest(points: DataFrame):
