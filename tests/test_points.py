@@ -256,3 +256,33 @@ def test_vector_classification(spark):
     got = {r["vec_id"]: r["reason"] for r in classify_vectors(df, "vec_id", "v", ["collection"]).collect()}
     assert got == {1: None, 2: "null_element", 3: "not_finite", 4: "null", 5: "wrong_length",
                    6: "wrong_length", 7: None, 8: None}
+
+
+def test_k_center_prefix_and_two_approximation(spark):
+    rng = random.Random(12)
+    rows = [(i, [rng.random(), rng.random()]) for i in range(10)]
+    pts = _points(spark, rows)
+    five = [r["point_id"] for r in centers.k_center(pts, 5, dim=2).orderBy("rank").collect()]
+    three = [r["point_id"] for r in centers.k_center(pts, 3, dim=2).orderBy("rank").collect()]
+    assert five[:3] == three
+    vec = dict(rows)
+
+    def radius(chosen):
+        return max(min(math.dist(vec[p], vec[c]) for c in chosen) for p in vec)
+
+    best = min(radius(c) for c in itertools.combinations(vec, 3))
+    got = centers.k_center_radius(pts, 3, dim=2).first()["radius"]
+    assert got == pytest.approx(radius(three)) and got <= 2 * best + 1e-12
+
+
+def test_matching_is_within_factor_two_of_best_diversity(spark):
+    rng = random.Random(13)
+    rows = [(i, [rng.random(), rng.random()]) for i in range(9)]
+    vec = dict(rows)
+
+    def mean_distance(ids):
+        return sum(math.dist(vec[a], vec[b]) for a, b in itertools.combinations(ids, 2)) / math.comb(len(ids), 2)
+
+    best = max(mean_distance(c) for c in itertools.combinations(vec, 4))
+    got = [r["point_id"] for r in diversity.diverse_matching(_points(spark, rows), 4, 2).collect()]
+    assert mean_distance(got) >= best / 2
