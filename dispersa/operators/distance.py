@@ -32,6 +32,10 @@ from dispersa.functions.vectors import sq_dist
 BROADCAST_BYTES = 256 * 1024 * 1024
 ASSUMED_DIM = 64
 
+# Point count from which the streamed side of a broadcast pair join is
+# spread over several tasks per core (below it one task finishes quickly).
+SPREAD_POINTS = 4000
+
 # Largest center or sample set kept as one array value.
 SMALL_SET_LIMIT = 100_000
 
@@ -105,10 +109,11 @@ def all_pairs(points: DataFrame, dim: int | None = None, n: int | None = None,
         row_bytes = 16 + 8 * (dim or ASSUMED_DIM)
         method = "broadcast" if n * row_bytes <= BROADCAST_BYTES else "blocks"
     if method == "broadcast":
-        # The work per row is the whole broadcast side, so spread the streamed
-        # side over several tasks per core whatever its size in bytes.
-        tasks = 4 * points.sparkSession.sparkContext.defaultParallelism
-        a = pts.select(F.col("point_id").alias("id_a"), *_coords(dim, "a")).repartition(tasks)
+        a = pts.select(F.col("point_id").alias("id_a"), *_coords(dim, "a"))
+        if n is None or n >= SPREAD_POINTS:
+            # The work per row is the whole broadcast side, so spread the
+            # streamed side over several tasks per core whatever its size in bytes.
+            a = a.repartition(4 * points.sparkSession.sparkContext.defaultParallelism)
         b = pts.select(F.col("point_id").alias("id_b"), *_coords(dim, "b"))
         joined = a.join(F.broadcast(b), F.col("id_a") < F.col("id_b"))
         return joined.select("id_a", "id_b", _pair_d2(dim, "a", "b").alias("d2"))

@@ -80,7 +80,7 @@ def _farthest_pair_row(points: DataFrame, dim: int | None):
     """``(d2, id_a, id_b)`` of the farthest pair (ties to the smallest ids), or None."""
     if dim == 2:
         cand = hull_candidates(points)
-        best = farthest_pair(all_pairs(cand, 2, method="broadcast")).collect()
+        best = farthest_pair(all_pairs(cand, 2, n=cand.count(), method="broadcast")).collect()
         cand.unpersist()
         if best and best[0]["d2"] > 0:
             return best[0]["d2"], best[0]["id_a"], best[0]["id_b"]
