@@ -78,6 +78,11 @@ def _two_smallest(points: DataFrame):
 
 def _farthest_pair_row(points: DataFrame, dim: int | None):
     """``(d2, id_a, id_b)`` of the farthest pair (ties to the smallest ids), or None."""
+    n = points.count()
+    if n <= HULL_PAIR_LIMIT:
+        # Few points: pair them all directly, no hull kernel needed.
+        best = farthest_pair(all_pairs(points, dim, n=n, method="broadcast")).collect()
+        return (best[0]["d2"], best[0]["id_a"], best[0]["id_b"]) if best else None
     if dim == 2:
         cand = hull_candidates(points)
         best = farthest_pair(all_pairs(cand, 2, n=cand.count(), method="broadcast")).collect()

@@ -62,6 +62,13 @@ def test_single_point_and_identical_points(spark):
     assert [r["point_id"] for r in diversity.diverse_matching(same, 2, 2).orderBy("rank").collect()] == [0, 1]
 
 
+def test_identical_points_through_the_hull(spark, monkeypatch):
+    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 1)
+    same = _points(spark, [(i, [2.0, 2.0]) for i in (3, 1, 2, 0, 9, 7)]).repartition(3)
+    row = diversity.diameter_exact(same, 2).first()
+    assert (row["diameter"], row["id_a"], row["id_b"]) == (0.0, 0, 1)
+
+
 def test_pairwise_distances_methods_agree(spark):
     rng = random.Random(3)
     rows = [(i, [float(rng.randint(0, 5)), float(rng.randint(0, 5))]) for i in range(40)]
@@ -73,7 +80,10 @@ def test_pairwise_distances_methods_agree(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_hull_diameter_matches_brute_force_with_ties(spark, seed):
+def test_hull_diameter_matches_brute_force_with_ties(spark, seed, monkeypatch):
+    # A tiny pairing limit sends these 300 points through the hull reduction,
+    # level after level.
+    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 4)
     rng = random.Random(seed)
     rows = [(rng.randint(-50, 10**6), [float(rng.randint(0, 6)), float(rng.randint(0, 6))]) for _ in range(300)]
     rows = list({i: v for i, v in rows}.items())
@@ -84,7 +94,8 @@ def test_hull_diameter_matches_brute_force_with_ties(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_diverse_matching_matches_brute_force(spark, seed):
+def test_diverse_matching_matches_brute_force(spark, seed, monkeypatch):
+    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 4)
     rng = random.Random(seed)
     rows = [(i, [float(rng.randint(0, 4)), float(rng.randint(0, 4))]) for i in range(60)]
     pts = _points(spark, rows).repartition(4)
