@@ -8,9 +8,11 @@ slot left out, and all pairs within the signature distance share a list.
 At the similarity threshold of 0.75 a pair is missed with probability 2e-5.
 
 Lists are never expanded into all their pairs.  Documents of equal shingle
-sets count as one.  Each list first compares its members with its smallest id
-only; afterwards just those pairs of a list are compared that still lie in
-different components.  Every link is confirmed on the full shingle sets.
+sets count as one.  In two rounds every list compares its members with a
+single one of them, which joins large groups of copies.  Where a list then
+still holds several components, tasks count the shingles that its documents
+share, in blocks, and report one link for each two components that meet.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +33,11 @@ CHUNKS = 8
 CHUNK_SLOTS = 4
 SLOTS = CHUNKS * CHUNK_SLOTS
 
+# Members of a list that one task compares with as many others.
+BLOCK_MEMBERS = 1000
+PIVOT_ROUNDS = 2
+PIVOTS = 8
+
 _SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 
 
@@ -83,6 +90,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
+def _meeting_components(key, table):
+    """Links between different components within one pair of blocks of a list.
+
+    Documents outside the largest component are compared with all others
+    through the shingles they share; each reports one link per component.
+    """
+    _, low, high = (k.as_py() for k in key)
+    ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+    block, lists = table["block"].to_numpy(), table["marks"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    marks = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(ids)), sizes)
+    order = np.argsort(marks, kind="stable")
+    holders, marks_in_order = rows[order], marks[order]
+    _, place, members = np.unique(component, return_inverse=True, return_counts=True)
+    border = np.cumsum(sizes) - sizes
+    found = []
+    for row in np.flatnonzero(place != members.argmax()).tolist():
+        own = marks[border[row]:border[row] + sizes[row]]
+        first = np.searchsorted(marks_in_order, own, "left")
+        many = np.searchsorted(marks_in_order, own, "right") - first
+        at = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+        shared = np.bincount(holders[at], minlength=len(ids))
+        alike = 100 * shared >= SIMILARITY_PERCENT * (sizes + sizes[row] - shared)
+        alike &= (place != place[row]) & ((low == high) | (block != block[row]))
+        _, one = np.unique(place[alike], return_index=True)
+        found += [(min(ids[row], other), max(ids[row], other)) for other in ids[alike][one]]
+    found = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa")), "a") \
@@ -93,6 +131,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b")
 
 
+def _open_lists(members: DataFrame, found: DataFrame) -> DataFrame:
+    """``(list, doc_id, component)`` of the lists whose members lie in different components."""
+    placed = stored(members.join(found, F.col("doc_id") == F.col("id"), "left").select(
+        "list", "doc_id", F.coalesce("component", "doc_id").alias("component")), "list-components")
+    split = placed.groupBy("list").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where(F.col("lo") != F.col("hi")).select("list")
+    return stored(placed.join(split, "list"), "open-lists")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``, one row per document.
 
@@ -109,28 +156,35 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("doc_id"),
                                                F.first("signature").alias("signature")), "shingle-sets")
     listed = classes.select("doc_id", "signature").mapInArrow(_lists, "doc_id long, list long")
-    shared = listed.groupBy("list").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")) \
-        .where(F.col("pivot") != F.col("last")).select("list", "pivot")
+    shared = listed.groupBy("list").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")) \
+        .where(F.col("first") != F.col("last")).select("list")
     members = stored(listed.join(stored(shared, "shared-lists"), "list"), "list-members")
     sets = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
                   .mapInArrow(_sets, "doc_id long, shingles array<long>"), "candidate-sets")
 
-    first = stored(members.where(F.col("doc_id") != F.col("pivot")).select(
-        F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), "pivot-pairs")
-    links = stored(_linked(first, sets), "pivot-links")
-    found = components(links, "a", "b")
-
-    # Pairs of a list that the links so far leave in different components.
-    placed = members.join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "list", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("list").agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
-        .where(F.col("lo") != F.col("hi")).select("list")
-    open_lists = stored(placed.join(split, "list"), "open-lists")
-    left = open_lists.select("list", F.col("doc_id").alias("a"), F.col("component").alias("ca"))
-    right = open_lists.select("list", F.col("doc_id").alias("b"), F.col("component").alias("cb"))
-    rest = left.join(right, "list").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))) \
-        .select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
-    more = stored(_linked(rest, sets), "other-links")
+    placed = members.select("list", "doc_id", F.col("doc_id").alias("component"))
+    links = found = None
+    for turn in range(PIVOT_ROUNDS):
+        # The lists of a large group agree on a few members, so its pairs stay few.
+        order = F.xxhash64(F.lit(turn), F.pmod("list", F.lit(PIVOTS)), "doc_id")
+        pivots = placed.groupBy("list").agg(F.min(F.struct(order, "doc_id", "component")).alias("pivot"))
+        pairs = placed.join(stored(pivots, "pivots"), "list").where(F.col("component") != F.col("pivot.component")) \
+            .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
+        new = stored(_linked(pairs.distinct(), sets), "pivot-links")
+        links = new if links is None else links.unionByName(new)
+        found = components(links, "a", "b")
+        placed = _open_lists(members, found)
+
+    sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    # Half of each hash is enough to find links: a chance match can only add a candidate.
+    marks = sets.select("doc_id", F.transform("shingles", lambda x: F.shiftright(x, 32).cast("int")).alias("marks"))
+    blocks = placed.join(sizes, "list").join(marks, "doc_id") \
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = blocks.select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+        .select("list", "low", "high", "doc_id", "component", "block", "marks") \
+        .groupBy("list", "low", "high").applyInArrow(_meeting_components, "a long, b long").distinct()
+    more = stored(_linked(stored(rest, "meeting-components"), sets), "other-links")
     if not more.isEmpty():
         found = components(links.unionByName(more), "a", "b")
 
