@@ -30,17 +30,18 @@ FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids arr
 
 def _library_encoder(tokenizer: Tokenizer):
     """Encodes words through the library in one text, cut again where a word ends."""
-    ends = {i for t, i in tokenizer.get_vocab().items() if t.endswith(tokenizer.model.end_of_word_suffix)}
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for t, i in tokenizer.get_vocab().items() if t.endswith(tokenizer.model.end_of_word_suffix)]] = True
 
     def encode(words: list[str]) -> list[list[int]]:
         out: list[list[int]] = []
         for first in range(0, len(words), 10_000):
-            ids: list[int] = []
-            for i in tokenizer.encode(" ".join(words[first:first + 10_000]), add_special_tokens=False).ids:
-                ids.append(i)
-                if i in ends:
-                    out.append(ids)
-                    ids = []
+            text = " ".join(words[first:first + 10_000])
+            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            begin = 0
+            for stop in np.flatnonzero(ends[ids]).tolist():
+                out.append(ids[begin:stop + 1])
+                begin = stop + 1
         return out
 
     return encode
