@@ -19,10 +19,12 @@ against it in place, so the points are not shuffled at all.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispersa import storage
 from dispersa.functions.vectors import sq_dist
 
 # Largest estimated size of the point set broadcast whole to every task in a
@@ -36,8 +38,8 @@ ASSUMED_DIM = 64
 # spread over several tasks per core (below it one task finishes quickly).
 SPREAD_POINTS = 4000
 
-# Largest center or sample set kept as one array value.
-SMALL_SET_LIMIT = 100_000
+# Centers scored at a time, as one array value sent to every task.
+CENTER_BLOCK = 100_000
 
 DEFAULT_SEED = 1234004
 
@@ -186,31 +188,41 @@ def attach_array(df: DataFrame, small: DataFrame, fields: list[str], name: str)
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one").drop("_one")
 
 
-def checked_size(df: DataFrame, limit: int, what: str) -> int:
-    """Row count of a set that is about to be shipped whole; fails above ``limit``."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what} has {n} rows, more than the limit of {limit} for an in-plan set")
-    return n
+def _center_blocks(centers: DataFrame) -> list[DataFrame]:
+    """The centers in blocks of about ``CENTER_BLOCK``, each small enough to send to every task."""
+    n = centers.count()
+    blocks = -(-n // CENTER_BLOCK)
+    return [centers.where(F.pmod(F.xxhash64("center_id"), F.lit(blocks)) == b) for b in range(blocks)]
 
 
 def cross_distances(points: DataFrame, centers: DataFrame, dim: int | None = None) -> DataFrame:
     """Distance from every point to every center: ``(point_id, center_id, distance)``."""
-    checked_size(centers, SMALL_SET_LIMIT, "center set")
-    cs = centers_array(centers)
-    return points.select("point_id", "v", F.explode(cs).alias("c")).select(
+    parts = [points.select("point_id", "v", F.explode(centers_array(block)).alias("c"))
+             for block in _center_blocks(centers) or [centers]]
+    return reduce(DataFrame.unionByName, parts).select(
         "point_id", F.col("c.center_id").alias("center_id"),
         F.sqrt(sq_dist("v", "c.v", dim)).alias("distance"))
 
 
 def _nearest(points: DataFrame, centers: DataFrame, dim: int | None) -> DataFrame:
-    n = checked_size(centers, SMALL_SET_LIMIT, "center set")
-    if n == 0:
+    """``(point_id, v, m)`` with ``m`` the squared distance and id of the nearest center.
+
+    Each block of centers is one pass over the points that keeps the smaller
+    minimum; passes are stored, so one block is in memory at a time.
+    """
+    blocks = _center_blocks(centers)
+    if not blocks:
         raise ValueError("the center set is empty")
-    with_centers = attach_array(points.select("point_id", "v"), centers, ["center_id", "v"], "_cs")
-    scored = F.transform("_cs", lambda c: F.struct(sq_dist(F.col("v"), c["v"], dim).alias("d2"),
-                                                   c["center_id"].alias("center_id")))
-    return with_centers.select("point_id", F.array_min(scored).alias("m"))
+    best = points.select("point_id", "v")
+    for i, block in enumerate(blocks):
+        if i:
+            best = storage.checkpoint(best)
+        scored = F.transform("_cs", lambda c: F.struct(sq_dist(F.col("v"), c["v"], dim).alias("d2"),
+                                                       c["center_id"].alias("center_id")))
+        nearest = F.array_min(scored)
+        best = attach_array(best, block, ["center_id", "v"], "_cs").select(
+            "point_id", "v", (F.least("m", nearest) if i else nearest).alias("m"))
+    return best
 
 
 def nearest_center(points: DataFrame, centers: DataFrame, dim: int | None = None) -> DataFrame:
@@ -258,16 +270,17 @@ def sample_points(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> DataFr
 
     A distributed top-k on the seeded rank: each task keeps its k best rows.
     The same seed and input give the same rows for any partitioning.  ``k``
-    above the number of points fails the query.
+    above the number of points fails the query, also when there are none.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    total = points.agg(F.count("*")).scalar()
+    message = F.concat(F.lit(f"cannot sample {k} points from "), F.col("n").cast("string"))
+    # The check sits on the one-row count, which is there even without points.
+    total = points.agg(F.count("*").alias("n")).where(
+        F.when(F.col("n") < k, F.raise_error(message)).otherwise(F.lit(True)))
     chosen = points.select("point_id", "v", sample_rank(seed).alias("_r")) \
         .orderBy("_r", "point_id").limit(k)
-    message = F.concat(F.lit(f"cannot sample {k} points from "), total.cast("string"))
-    return chosen.where(F.when(total < F.lit(k), F.raise_error(message)).otherwise(F.lit(True))) \
-        .select("point_id", "v")
+    return total.join(F.broadcast(chosen), F.lit(True), "left").select("point_id", "v")
 
 
 def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED, dim: int | None = None) -> DataFrame:
@@ -287,14 +300,27 @@ def approx_average_pairwise_distance(points: DataFrame, sample_size: int = 16384
                                      seed: int = DEFAULT_SEED, dim: int | None = None) -> DataFrame:
     """Estimated mean pairwise distance: one row ``avg_distance_estimate``.
 
-    The mean over all pairs of a uniform sample of ``sample_size`` points
-    (chosen by the seeded rank) is an unbiased estimate; its standard error
-    shrinks like 1/sqrt(sample_size).  When the set is no larger than the
-    sample the value is exact.  Null with fewer than two points.
+    A few far points can carry much of the mean, so a point's chance to be
+    drawn grows with its distance from the center of mass (``sample_size`` to
+    twice as many are drawn).  Each pair weighs as much as the pairs it stands
+    for.  When the set is no larger than ``sample_size`` the value is exact.
+    Null with fewer than two points.
     """
-    spark = points.sparkSession
-    sample = points.select("point_id", "v", sample_rank(seed).alias("_r")) \
-        .orderBy("_r", "point_id").limit(sample_size).select("point_id", "v") \
-        .repartition(spark.sparkContext.defaultParallelism)
-    pairs = all_pairs(sample, dim, n=sample_size, method="broadcast")
-    return pairs.agg(F.avg(F.sqrt("d2")).alias("avg_distance_estimate"))
+    first = points.select(F.size("v").alias("dim")).first()
+    if first is None:
+        return points.sparkSession.range(1).select(F.lit(None).cast("double").alias("avg_distance_estimate"))
+    dim = dim or first["dim"]
+    center = points.agg(*[F.avg(F.col("v")[i]).alias(f"c{i}") for i in range(dim)]).first()
+    far = F.sqrt(sq_dist(F.col("v"), F.array(*map(F.lit, center)), dim))
+    n, mean = points.agg(F.count("*"), F.avg(far)).first()
+    chance = F.least(F.lit(1.0), F.lit(sample_size / n) * (1 + (far / mean if mean else F.lit(0.0))))
+    draw = F.conv(F.substring(sample_rank(seed), 1, 13), 16, 10).cast("double") / float(16**13)
+    flat = [F.col("v")[i].alias(f"x{i}") for i in range(dim)]
+    sample = points.select("point_id", *flat, chance.alias("chance"), draw.alias("draw")).where("draw < chance") \
+        .select("point_id", *[f"x{i}" for i in range(dim)], (1 / F.col("chance")).alias("w"))
+    # Drawn by expectation at most 2 * sample_size points, so they can go to every task.
+    a = sample.repartition(4 * points.sparkSession.sparkContext.defaultParallelism).alias("a")
+    d2 = sum((F.col(f"a.x{i}") - F.col(f"b.x{i}")) * (F.col(f"a.x{i}") - F.col(f"b.x{i}")) for i in range(dim))
+    weight = F.col("a.w") * F.col("b.w")
+    return a.join(F.broadcast(sample.alias("b")), F.col("a.point_id") < F.col("b.point_id")).agg(
+        (F.sum(weight * F.sqrt(d2)) / F.sum(weight)).alias("avg_distance_estimate"))

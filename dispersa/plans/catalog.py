@@ -2,14 +2,16 @@
 
 Each function takes a SparkSession and the folder holding the input tables
 (``<folder>/<table>.parquet``), reads the whole tables it needs and returns
-a DataFrame.  Parameters use the library defaults: K = L = 4 buckets or
-partitions, k = 5 points, seed 1234004, and the center set ``depots``.
+a DataFrame.  Parameters use the library defaults: K = L = 4 buckets, as
+many partitions as the session runs tasks, k = 5 points, seed 1234004, and the center set ``depots``.
 Jobs that keep state write it under the session's shared checkpoint folder,
 in a new sub-folder per call.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    # As a pattern the path matches a table stored as one file and one stored as a folder of files.
+    return streams.read_stream(spark, f"{folder.rstrip('/')}/{name}.parque[t]", schema)
+
+
+def _parallelism(spark: SparkSession) -> int:
+    """Partitions to spread rows over: as many tasks as the session runs at once, K at least."""
+    return max(K, spark.sparkContext.defaultParallelism)
+
+
 def _docs(spark, folder, num_partitions=None, keep=()):
     # Only the columns a query needs go through the de-duplicating shuffle.
     return text.read_documents(_table(spark, folder, "text_lines"), num_partitions, keep=list(keep))
@@ -52,7 +64,7 @@ def _depots(spark, folder):
 
 def read_documents(spark, folder):
     """Documents of text_lines, one per line of each text, spread over K partitions."""
-    return _docs(spark, folder, K, keep=["file_path"])
+    return _docs(spark, folder, _parallelism(spark), keep=["file_path"])
 
 
 def count_documents(spark, folder):
@@ -82,7 +94,7 @@ def word_count_salted(spark, folder):
 
 def word_count_by_partition(spark, folder):
     """Word frequencies counted inside each of K partitions, then per word."""
-    return words.word_count(_docs(spark, folder), "partition", K)
+    return words.word_count(_docs(spark, folder), "partition", _parallelism(spark))
 
 
 def count_distinct_words(spark, folder):
@@ -123,15 +135,16 @@ def heavy_hitter_words(spark, folder):
 def word_count_job(spark, folder):
     """The word count job: document, token and vocabulary counts and the average word length; the frequency table is stored."""
     out = storage.scratch_path(spark, "word-frequencies")
-    return jobs.word_count_job(spark, [str(K), f"{folder.rstrip('/')}/text_lines.parquet", out])
+    return jobs.word_count_job(spark, [str(_parallelism(spark)), f"{folder.rstrip('/')}/text_lines.parquet", out])
 
 
 def _loaded_at_windows(df: DataFrame, parts: int = 3):
+    """Half-open loading windows that hold every row, also when all were loaded at once."""
     lo, hi = df.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     if lo is None:
         return []
     step = (hi - lo) / parts
-    edges = [lo + step * i for i in range(parts)] + [hi + (hi - lo) / 1000 + step / 1000]
+    edges = [lo + step * i for i in range(parts)] + [hi + timedelta(microseconds=1)]
     return list(zip(edges[:-1], edges[1:]))
 
 
@@ -164,7 +177,7 @@ def ingest_text_lines(spark, folder):
 def word_count_stream(spark, folder):
     """Word totals kept by a restartable stream over text_lines."""
     store = storage.scratch_path(spark, "word-totals")
-    lines = streams.read_stream(spark, folder, streams.TEXT_LINES_SCHEMA, "text_lines.parquet")
+    lines = _stream(spark, folder, "text_lines", streams.TEXT_LINES_SCHEMA)
     streams.word_count_stream(lines, store, store + "-checkpoint")
     return streams.word_totals(spark, store)
 
@@ -188,7 +201,7 @@ def class_count(spark, folder):
 
 def class_count_by_partition(spark, folder):
     """Items per class, counted inside K partitions first, in class order."""
-    return classes.class_count_by_partition(_items(spark, folder), K)
+    return classes.class_count_by_partition(_items(spark, folder), _parallelism(spark))
 
 
 def most_frequent_class(spark, folder):
@@ -203,7 +216,7 @@ def top_classes(spark, folder):
 
 def max_partition_size(spark, folder):
     """Rows in the largest of K round-robin partitions of the items."""
-    return classes.max_partition_size(_items(spark, folder), K)
+    return classes.max_partition_size(_items(spark, folder), _parallelism(spark))
 
 
 def item_label_conflicts(spark, folder):
@@ -221,7 +234,7 @@ def class_count_events(spark, folder):
 def class_count_job(spark, folder):
     """The class count job: counts in class order, with the most frequent class, the largest partition and a quarantine of invalid lines stored beside them."""
     out = storage.scratch_path(spark, "class-count")
-    return jobs.class_count_job(spark, [str(K), f"{folder.rstrip('/')}/label_lines.parquet", out, "false"])
+    return jobs.class_count_job(spark, [str(_parallelism(spark)), f"{folder.rstrip('/')}/label_lines.parquet", out, "false"])
 
 
 def ingest_label_lines(spark, folder):
@@ -236,7 +249,7 @@ def ingest_label_lines(spark, folder):
 def class_count_stream(spark, folder):
     """Class totals kept by a restartable stream over label_lines, invalid lines quarantined."""
     store = storage.scratch_path(spark, "class-totals")
-    lines = streams.read_stream(spark, folder, streams.LABEL_LINES_SCHEMA, "label_lines.parquet")
+    lines = _stream(spark, folder, "label_lines", streams.LABEL_LINES_SCHEMA)
     streams.class_count_stream(lines, store, store + "-quarantine", store + "-checkpoint")
     return classes.order_by_class(streams.class_totals(spark, store))
 
@@ -283,7 +296,7 @@ def upsert_pickups(spark, folder):
 def pickups_stream_upsert(spark, folder):
     """Current pickups kept by a restartable stream over the feed."""
     store = storage.scratch_path(spark, "current-pickups-stream")
-    rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
+    rows = _stream(spark, folder, "pickups", ingest.PICKUP_SCHEMA)
     streams.pickups_stream_upsert(rows, store, store + "-checkpoint")
     return ingest.current_pickup_table(spark, store)
 
@@ -417,7 +430,7 @@ def diversity_job(spark, folder):
 def k_center_stream(spark, folder):
     """Five centers kept in bounded memory by a restartable stream over the feed."""
     store = storage.scratch_path(spark, "center-summary")
-    rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
+    rows = _stream(spark, folder, "pickups", ingest.PICKUP_SCHEMA)
     streams.k_center_stream(rows, store, store + "-checkpoint", SMALL_K)
     return streams.stream_centers(spark, store, SMALL_K)
 
@@ -425,7 +438,7 @@ def k_center_stream(spark, folder):
 def diversity_stream(spark, folder):
     """A diverse five-point subset of everything a restartable stream over the feed has seen."""
     store = storage.scratch_path(spark, "coreset-summary")
-    rows = streams.read_stream(spark, folder, ingest.PICKUP_SCHEMA, "pickups.parquet")
+    rows = _stream(spark, folder, "pickups", ingest.PICKUP_SCHEMA)
     streams.diversity_stream(rows, store, store + "-checkpoint", SMALL_K, L)
     return streams.stream_diverse_subset(spark, store, SMALL_K)
 

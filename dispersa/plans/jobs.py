@@ -3,7 +3,7 @@
 Each job checks its arguments before it reads any data, so a wrong call
 fails fast and writes nothing.  Run one from a shell with::
 
-    spark-submit -m dispersa.plans.jobs word_count <K> <text_lines.parquet> <out_dir>
+    PYTHONPATH=<folder that holds dispersa> spark-submit dispersa/plans/jobs.py word_count <K> <text_lines.parquet> <out_dir>
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dispersa import storage
 from dispersa.operators import classes, words
 from dispersa.operators.centers import farthest_first
 from dispersa.operators.distance import DEFAULT_SEED, sampled_diameter
@@ -161,21 +162,22 @@ def diameter_job(spark: SparkSession, args: list[str]) -> DataFrame:
 def diversity_job(spark: SparkSession, args: list[str]) -> DataFrame:
     """``k L pickups_path``: k diverse points through an L-bucket coreset.
 
-    The points are held in L buckets (point_id modulo L); the coreset is
-    built once, stored, and the matching runs on that stored coreset.
-    Returns ``(rank, point_id, avg_distance)`` with min(k, coreset size)
-    rows; n_points and the coreset size are logged.
+    The points are held in L buckets (point_id modulo L), each spread over all
+    tasks; the coreset is built once, stored, and the matching runs on that
+    stored coreset.  Returns ``(rank, point_id, avg_distance)`` with min(k,
+    coreset size) rows.  The number of points, the coreset size and the
+    average distance go to a report (one JSON row) in a new
+    ``diversity-report`` folder under the session's shared folder.
     """
     _expect(args, 3, "k L pickups_path")
     k = _positive_int(args[0], "k")
     buckets = _positive_int(args[1], "L")
     pts = pickup_points(spark.read.parquet(args[2]))
     held = pts.select(F.pmod(F.col("point_id"), F.lit(buckets)).cast("int").alias("bucket"), "point_id", "v") \
-        .repartition(buckets, "bucket").persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = held.count()
         core = farthest_first(held, k, ["bucket"], dim=2, keep_vectors=True).select("point_id", "v")
-        from dispersa import storage
         core = storage.checkpoint(core)
         core_size = core.count()
         solution = match_within_groups(core, k)
@@ -185,7 +187,11 @@ def diversity_job(spark: SparkSession, args: list[str]) -> DataFrame:
         held.unpersist()
     if size != min(k, core_size):
         raise RuntimeError(f"solution has {size} points, expected {min(k, core_size)}")
-    log.info("diversity: n_points=%d coreset_size=%d solution=%d", n_points, core_size, size)
+    first = solution.first()
+    report = {"n_points": n_points, "coreset_size": core_size, "avg_distance": first["avg_distance"] if first else None}
+    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.text(
+        storage.scratch_path(spark, "diversity-report"))
+    log.info("diversity report: %s", report)
     return solution
 
 
