@@ -31,6 +31,20 @@ def term_counts(docs: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     return explode_words(docs, id_cols).groupBy(*id_cols, "word").agg(F.count("*").alias("n"))
 
 
+def tf_idf(docs: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
+    """Weight of each word in each document: ``(*id_cols, word, n, n_documents, weight)``.
+
+    ``weight`` is n times the logarithm of (documents + 1) / (n_documents + 1),
+    so a word that stands in every document weighs nothing.
+    """
+    counts = term_counts(docs, id_cols)
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_documents"))
+    total = docs.agg(F.count("*")).scalar()
+    return counts.join(spread, "word").select(
+        *[c for c in counts.columns], "n_documents",
+        (F.col("n") * F.log((total + 1) / (F.col("n_documents") + 1))).alias("weight"))
+
+
 def word_count(docs: DataFrame, strategy: str = "direct", buckets: int = 4,
                id_cols: list[str] | None = None) -> DataFrame:
     """Corpus frequency of every word: ``(word, n)``.

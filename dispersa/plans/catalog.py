@@ -122,6 +122,17 @@ def word_count_documents(spark, folder):
     return words.word_count(text.documents_from_texts(_table(spark, folder, "documents")))
 
 
+def word_count_per_language(spark, folder):
+    """Word frequencies of the shared documents table within each language; null is a language of its own."""
+    lines = text.explode_lines(_table(spark, folder, "documents"), "text", ["lang"])
+    return words.term_counts(lines, ["lang"])
+
+
+def tf_idf(spark, folder):
+    """Weight of every word in every document: frequent there, rare elsewhere."""
+    return words.tf_idf(_docs(spark, folder))
+
+
 def approx_distinct_words(spark, folder):
     """HyperLogLog estimate of the vocabulary size; no word is shuffled."""
     return words.approx_distinct_words(_docs(spark, folder))
@@ -402,6 +413,13 @@ def coreset(spark, folder):
     return centers.coreset(_pickup_points(spark, folder), SMALL_K, L, 2)
 
 
+def k_center_hashed_buckets(spark, folder):
+    """Five farthest-first points inside each of four buckets by a hash of the id, which a point never leaves."""
+    digest = F.substring(F.md5(F.col("point_id").cast("string")), 1, 8)
+    bucket = F.pmod(F.conv(digest, 16, 10).cast("long"), F.lit(L))
+    return centers.coreset(_pickup_points(spark, folder), SMALL_K, L, 2, bucket)
+
+
 def k_center_from_coreset(spark, folder):
     """Farthest-first centers of the four-bucket coreset, with the covering radius over all points."""
     return centers.k_center_from_coreset(_pickup_points(spark, folder), SMALL_K, L, 2)
