@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -118,24 +119,30 @@ class TrieEncoder:
         return [found[spelled[w]] for w in words]
 
 
+@lru_cache(maxsize=1)
+def _word_table(tokenizer: str) -> tuple[WordTable, dict[int, str], dict[str, str]]:
+    """The table of a tokenizer file's text, the tokens' names and the decoded pieces,
+    shared by all tasks of a Python process."""
+    spec = json.loads(tokenizer)
+    trie = TrieEncoder(spec["model"])
+    table = WordTable(spec, trie.encode)
+    return table, trie.names | {i: t for t, i in table.special.items()}, {}
+
+
 def _encoder(tokenizer):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = json.loads(tokenizer.value)
-        trie = TrieEncoder(spec["model"])
-        table = WordTable(spec, trie.encode)
-        names = trie.names | {i: t for t, i in table.special.items()}
-        decoded: dict[str, str] = {}
+        table, names, decoded = _word_table(tokenizer.value)
         for batch in batches:
             for part, texts in text_slices(batch):
                 rows = table.ids(texts)
                 if len(decoded) > len(table.known):
                     decoded.clear()
-                for w in set().union(*(words for words, _ in rows)).difference(decoded):
+                for w in set().union(*(pieces for pieces, _ in rows)).difference(decoded):
                     ids = memoryview(table.known[w]).cast("i")
                     decoded[w] = " ".join([names[i] for i in ids])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), id_lists([ids for _, ids in rows]),
-                    pa.array([" ".join(map(decoded.__getitem__, words)) for words, _ in rows], pa.string())],
+                    pa.array([" ".join(filter(None, map(decoded.__getitem__, pieces))) for pieces, _ in rows], pa.string())],
                     ["doc_id", "ids", "decoded"])
 
     return encode

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +48,15 @@ def _library_encoder(tokenizer: Tokenizer):
     return encode
 
 
+@lru_cache(maxsize=1)
+def _word_table(tokenizer: str) -> WordTable:
+    """The table of a tokenizer file's text, shared by all tasks of a Python process."""
+    return WordTable(json.loads(tokenizer), _library_encoder(Tokenizer.from_str(tokenizer)))
+
+
 def _writer(tokenizer, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = json.loads(tokenizer.value)
-        table = WordTable(spec, _library_encoder(Tokenizer.from_str(tokenizer.value)))
+        table = _word_table(tokenizer.value)
         end, part, start = np.array([end_id], np.int32).tobytes(), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, texts in text_slices(batch):

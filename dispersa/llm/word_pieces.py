@@ -3,7 +3,7 @@
 The tokenizer file (the JSON format of the ``tokenizers`` library) must
 normalize by NFC and lower-casing and cut texts by a pattern whose matches
 are the words; then a text's ids are those of its words, one after another.
-So every distinct word is encoded once per task and then looked up.
+So every distinct word is encoded once per Python process and then looked up.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import regex
 
 from dispersa.llm.shingles import text_chunks
 
-# Distinct words a task remembers before it starts over.
-REMEMBERED_WORDS = 1_000_000
+# Characters of distinct words that a Python process remembers before it starts over.
+REMEMBERED_CHARACTERS = 8_000_000
 
 
 def read_tokenizer(path: str) -> str:
@@ -36,9 +36,11 @@ def read_tokenizer(path: str) -> str:
 
 
 class WordTable:
-    """The ids of whole texts, through a table of the words met so far.
+    """The ids of whole texts, through a table of the pieces met so far.
 
-    ``encode`` gives the id lists of a list of new words.
+    A piece is what stands between two spaces, mostly one word with its
+    punctuation; no word holds a space, so only new pieces are cut by the
+    tokenizer's pattern.  ``encode`` gives the id lists of a list of words.
     """
 
     def __init__(self, spec: dict, encode: Callable[[list[str]], list[list[int]]]):
@@ -47,36 +49,42 @@ class WordTable:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.borders = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.encode = encode
-        self.known: dict[str, bytes] = {}
+        self._start_over()
+
+    def _start_over(self) -> None:
+        # A special token's key begins with a space, unlike any piece of text.
+        self.known = {" " + t: array("i", [i]).tobytes() for t, i in self.special.items()}
+        self.characters = 0
 
     def cut(self, text: str) -> list[str]:
-        """The words of a text; the names of special tokens stay whole."""
+        """The pieces of a text; the names of special tokens are pieces of their own."""
         if self.borders and "<" in text:
             parts = self.borders.split(text)
             if len(parts) > 1:
-                return [w for p in parts for w in ([p] if p in self.special else self._cut(p))]
+                return [w for p in parts for w in ([" " + p] if p in self.special else self._cut(p))]
         return self._cut(text)
 
-    def _cut(self, text: str) -> list[str]:
+    @staticmethod
+    def _cut(text: str) -> list[str]:
         if not text.isascii():
             # Each letter is lower-cased by itself, so a final sigma is like any other.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.words(text.lower())
+        return text.lower().replace("\n", " ").split(" ")
 
     def ids(self, texts: list[str]) -> list[tuple[list[str], bytes]]:
-        """For every text its words and its ids as 32-bit integers."""
-        cut = [self.cut(t) for t in texts]
+        """For every text its pieces and its ids as 32-bit integers."""
+        if self.characters > REMEMBERED_CHARACTERS:
+            self._start_over()
         known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = sorted(set().union(*cut).difference(known))
-        plain = [w for w in new if w not in self.special]
-        for w, ids in zip(plain, self.encode(plain)):
+        cut = [self.cut(t) for t in texts]
+        new = {piece: self.words(piece) for piece in set().union(*cut).difference(known)}
+        words = sorted(set().union(*new.values()).difference(known))
+        for w, ids in zip(words, self.encode(words)):
             known[w] = array("i", ids).tobytes()
-        for w in new:
-            if w in self.special:
-                known[w] = array("i", [self.special[w]]).tobytes()
-        return [(words, b"".join(map(known.__getitem__, words))) for words in cut]
+        for piece, parts in new.items():
+            known[piece] = known[parts[0]] if len(parts) == 1 else b"".join([known[w] for w in parts])
+        self.characters += sum(map(len, words)) + sum(map(len, new))
+        return [(pieces, b"".join(map(known.__getitem__, pieces))) for pieces in cut]
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
