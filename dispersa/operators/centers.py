@@ -333,3 +333,40 @@ def k_center_per_group(points: DataFrame, k: int, group_col: str, dim: int | Non
     group with fewer than k points gives all of them.
     """
     return farthest_first(points, k, [group_col], dim=dim)
+
+
+def refine_centers(points: DataFrame, centers: DataFrame, group_col: str, rounds: int = 10) -> DataFrame:
+    """Move the given centers of every group to the means of their points, ``rounds`` times.
+
+    ``centers`` is ``(group, center_id, v)``.  Every point goes to the nearest
+    center of its group, ties to the smallest id; a center without points
+    stays.  Rows ``(center_id, group, v, n_vectors, mean_distance)`` describe
+    the last positions; groups without points or without centers give none,
+    and a center of another dimension than its group's points is an error.
+    """
+    if rounds < 0:
+        raise ValueError("rounds must be at least 0")
+    points = points.select(group_col, "v").persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = points.groupBy(group_col).agg(F.max(F.size("v")).alias("dim"))
+    message = F.concat(F.lit("center "), F.col("center_id").cast("string"), F.lit(" has another dimension than its points"))
+    current = storage.checkpoint(centers.join(sizes, group_col).where(
+        F.when(F.size("v") != F.col("dim"), F.raise_error(message)).otherwise(F.lit(True))).select(
+        group_col, "center_id", "v"))
+
+    def nearest() -> DataFrame:
+        sets = current.groupBy(group_col).agg(F.collect_list(F.struct("center_id", F.col("v").alias("at"))).alias("set"))
+        scored = F.transform("set", lambda c: F.struct(sq_dist(F.col("v"), c["at"]).alias("d2"), c["center_id"].alias("id")))
+        return points.join(sets, group_col).select("v", F.array_min(scored).alias("near")).select(
+            F.col("near.id").alias("center_id"), F.sqrt("near.d2").alias("distance"), "v")
+
+    for _ in range(rounds):
+        means = nearest().select("center_id", F.posexplode("v").alias("i", "x")).groupBy("center_id", "i") \
+            .agg(F.avg("x").alias("x")).groupBy("center_id") \
+            .agg(F.sort_array(F.collect_list(F.struct("i", "x")))["x"].alias("mean"))
+        current = storage.checkpoint(current.join(means, "center_id", "left").select(
+            group_col, "center_id", F.coalesce("mean", "v").alias("v")))
+    served = nearest().groupBy("center_id").agg(F.count("*").alias("n"), F.avg("distance").alias("mean_distance"))
+    out = storage.checkpoint(current.join(served, "center_id", "left").select(
+        "center_id", group_col, "v", F.coalesce("n", F.lit(0)).cast("long").alias("n_vectors"), "mean_distance"))
+    points.unpersist()
+    return out

@@ -157,6 +157,20 @@ def average_pairwise_distance(points: DataFrame, dim: int | None = None, method:
         "avg_distance", F.lit(n * (n - 1) // 2).cast("long").alias("n_pairs"))
 
 
+def pairwise_distance_histogram(points: DataFrame, width: float = 0.0625, dim: int | None = None) -> DataFrame:
+    """Unordered pairs per distance band: ``(band, from_distance, to_distance, n_pairs)``.
+
+    Band ``b`` holds distances from ``b * width`` up to, but without,
+    ``(b + 1) * width``; bands without pairs give no row.
+    """
+    if not width > 0:
+        raise ValueError("width must be above 0")
+    band = F.floor(F.sqrt("d2") / F.lit(float(width)))
+    return all_pairs(points, dim).groupBy(band.alias("band")).agg(F.count("*").alias("n_pairs")).select(
+        "band", (F.col("band") * width).alias("from_distance"), ((F.col("band") + 1) * width).alias("to_distance"),
+        "n_pairs")
+
+
 def farthest_pair(pairs: DataFrame) -> DataFrame:
     """The pair with the largest ``d2``; ties to the smallest ``(id_a, id_b)``.
 

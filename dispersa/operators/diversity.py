@@ -5,7 +5,7 @@ set always lies on its convex hull, so the exact diameter does not need all
 n² pairs: every partition reduces its points to hull candidates in a
 vectorized NumPy kernel (``mapInPandas``), the candidates are reduced again
 in fewer partitions while they are many, and only the survivors are paired.
-Other dimensions pair all points (see :mod:`dispersa.operators.distance`).
+Other dimensions pair all points that lie far enough from the mean.
 
 Greedy matching (Hassin, Rubinstein and Tamir): take the farthest pair of
 unchosen points floor(k/2) times, plus the smallest unchosen id for odd k.
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa import storage
+from dispersa.functions.vectors import sq_dist
 from dispersa.operators import kernels
 from dispersa.operators.centers import coreset, farthest_first
 from dispersa.operators.distance import all_pairs, farthest_pair, sampled_diameter, DEFAULT_SEED
@@ -92,10 +93,25 @@ def _farthest_pair_row(points: DataFrame, dim: int | None):
         # Every location coincides: any two points form a farthest pair.
         ids = _two_smallest(points)
         return (0.0, ids[0], ids[1]) if len(ids) == 2 else None
-    best = farthest_pair(all_pairs(points, dim)).collect()
+    best = farthest_pair(all_pairs(_outer_points(points), dim)).collect()
     return (best[0]["d2"], best[0]["id_a"], best[0]["id_b"]) if best else None
 
 
+def _outer_points(points: DataFrame) -> DataFrame:
+    """The points that can end a farthest pair, in any dimension.
+
+    Let R be the largest distance from the mean and D the distance of some
+    pair.  A point nearer to the mean than D - R is within D of all others.
+    """
+    size = points.select(F.size("v")).first()[0]
+    mean = F.array(*map(F.lit, points.agg(*[F.avg(F.col("v")[i]) for i in range(size)]).first()))
+    far = points.select("v", F.sqrt(sq_dist(F.col("v"), mean, size)).alias("d")).agg(F.max_by("v", "d"), F.max("d")).first()
+    other = F.sqrt(sq_dist(F.col("v"), F.array(*map(F.lit, far[0])), size))
+    pair = points.agg(F.max(other)).first()[0]
+    # The margin keeps ties that rounding moves below the limit.
+    return points.where(F.sqrt(sq_dist(F.col("v"), mean, size)) >= (pair - far[1]) - 1e-9 * pair)
+
+
 def diameter_exact(points: DataFrame, dim: int | None = None) -> DataFrame:
     """Exact diameter: one row ``(diameter, id_a, id_b)``.
 

@@ -332,6 +332,11 @@ def pairwise_distances(spark, folder):
     return distance.pairwise_distances(_pickup_points(spark, folder), 2)
 
 
+def pairwise_distance_histogram(spark, folder):
+    """Pairs of pickup points per distance band: the distribution behind their average distance."""
+    return distance.pairwise_distance_histogram(_pickup_points(spark, folder), dim=2)
+
+
 def average_pairwise_distance(spark, folder):
     """Exact mean distance over all unordered pairs of pickup points."""
     return distance.average_pairwise_distance(_pickup_points(spark, folder), 2)
@@ -468,6 +473,14 @@ def invalid_feature_vectors(spark, folder):
     return points.invalid_feature_vectors(_table(spark, folder, "feature_vectors"))
 
 
+def refine_centers(spark, folder):
+    """The given centers of every vector collection after ten moves to the mean of their vectors."""
+    pts = points.feature_points(_table(spark, folder, "feature_vectors"))
+    given = _table(spark, folder, "center_sets").select(
+        F.col("center_set").alias("collection"), "center_id", F.col("v").cast("array<double>").alias("v"))
+    return centers.refine_centers(pts, given, "collection")
+
+
 def diversity_per_collection(spark, folder):
     """Five diverse vectors inside each feature vector collection."""
     pts = points.feature_points(_table(spark, folder, "feature_vectors"))

@@ -13,7 +13,7 @@ import logging
 import sys
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +21,11 @@ from dispersa import storage
 from dispersa.operators import classes, words
 from dispersa.operators.centers import farthest_first
 from dispersa.operators.distance import DEFAULT_SEED, sampled_diameter
-from dispersa.operators.diversity import diameter_exact, match_within_groups
+from dispersa.operators.diversity import diameter, diameter_exact, match_within_groups
 from dispersa.plans import tables
 from dispersa.sources.labels import parse_label_lines
-from dispersa.sources.points import pickup_points
-from dispersa.sources.text import dedupe_by_key, read_documents
+from dispersa.sources.points import parse_point_lines, pickup_points
+from dispersa.sources.text import dedupe_by_key, read_documents, read_text_files
 
 log = logging.getLogger("dispersa.jobs")
 
@@ -49,6 +49,11 @@ def _expect(args: list[str], n: int, usage: str) -> None:
         raise UsageError(f"expected {n} arguments, got {len(args)}: {usage}")
 
 
+def write_report(spark: SparkSession, report: dict, path: str) -> None:
+    """Store a job's figures at ``path`` as one line of JSON."""
+    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.mode("errorifexists").text(path)
+
+
 # --------------------------------------------------------------------------- word count
 
 def word_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
@@ -62,14 +67,33 @@ def word_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
     _expect(args, 3, "K text_lines_path out_dir")
     k = _positive_int(args[0], "K")
     source, out = args[1], args[2]
-    docs = read_documents(spark.read.parquet(source), num_partitions=k)
+    return _count_words(read_documents(spark.read.parquet(source), num_partitions=k), k, out)
+
+
+def word_count_files(spark: SparkSession, args: list[str]) -> DataFrame:
+    """``K path out_dir``: word frequencies ``(word, n)`` of the plain text files at ``path``.
+
+    Every line is a document.  The frequencies are also written to
+    ``<out_dir>/counts``, and the numbers of documents, tokens and distinct
+    words with the average word length to ``<out_dir>/report``.
+    """
+    _expect(args, 3, "K path out_dir")
+    k = _positive_int(args[0], "K")
+    docs = read_text_files(spark, args[1]).select(F.col("line").alias("text")).repartition(k)
+    stats = _count_words(docs, k, f"{args[2]}/counts").first()
+    write_report(spark, stats.asDict(), f"{args[2]}/report")
+    return spark.read.parquet(f"{args[2]}/counts")
+
+
+def _count_words(docs: DataFrame, k: int, out: str) -> DataFrame:
+    """Write the word frequencies of ``docs`` to ``out``; return their one row of statistics."""
     docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_docs = docs.count()
         words.word_count(docs, "partition", k).write.mode("errorifexists").parquet(out)
     finally:
         docs.unpersist()
-    stats = words.length_stats(spark.read.parquet(out))
+    stats = words.length_stats(docs.sparkSession.read.parquet(out))
     has = F.col("vocabulary") > 0
     return stats.select(
         F.lit(n_docs).cast("long").alias("documents"),
@@ -79,6 +103,17 @@ def word_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- class count
 
+def class_count_files(spark: SparkSession, args: list[str]) -> DataFrame:
+    """``K path out_dir``: class counts of the plain ``"<id> <class>"`` text files at ``path``.
+
+    Counts, report and quarantine are stored and returned as by
+    :func:`class_count_job` without ``strict``; equal lines are separate items.
+    """
+    _expect(args, 3, "K path out_dir")
+    k = _positive_int(args[0], "K")
+    return _count_classes(parse_label_lines(read_text_files(spark, args[1]), dedupe=False), k, args[2], strict=False)
+
+
 def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
     """``K label_lines_path out_dir [strict]``: class counts with a report.
 
@@ -97,8 +132,13 @@ def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
         if args[3].lower() not in ("true", "false"):
             raise UsageError(f"strict must be true or false, got {args[3]!r}")
         strict = args[3].lower() == "true"
-    source, out = args[1], args[2]
-    parsed = parse_label_lines(spark.read.parquet(source)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _count_classes(parse_label_lines(spark.read.parquet(args[1])), k, args[2], strict)
+
+
+def _count_classes(parsed: DataFrame, k: int, out: str, strict: bool) -> DataFrame:
+    """Store counts, report and quarantine of parsed label lines; return the counts in class order."""
+    spark = parsed.sparkSession
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = parsed.where(F.col("reason").isNotNull())
         if strict:
@@ -121,8 +161,7 @@ def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
         "partitions": k,
         "max_partition_size": biggest,
     }
-    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.mode("errorifexists").text(
-        f"{out}/report")
+    write_report(spark, report, f"{out}/report")
     log.info("class count report: %s", report)
     return classes.order_by_class(spark.read.parquet(f"{out}/counts"))
 
@@ -189,12 +228,81 @@ def diversity_job(spark: SparkSession, args: list[str]) -> DataFrame:
         raise RuntimeError(f"solution has {size} points, expected {min(k, core_size)}")
     first = solution.first()
     report = {"n_points": n_points, "coreset_size": core_size, "avg_distance": first["avg_distance"] if first else None}
-    spark.range(1).select(F.lit(json.dumps(report)).alias("report")).write.text(
-        storage.scratch_path(spark, "diversity-report"))
+    write_report(spark, report, storage.scratch_path(spark, "diversity-report"))
     log.info("diversity report: %s", report)
     return solution
 
 
+# --------------------------------------------------------------------------- point files
+
+def _point_sets(spark: SparkSession, path: str) -> DataFrame:
+    """``(dim, point_id, v)``: the valid points of comma-separated text files.
+
+    Points of one dimension form a set, and ``point_id`` is a point's position
+    in it, from 0, by ascending ``v``.  The positions come from one range sort:
+    a row's place in its task plus the rows of its set in earlier tasks.
+    """
+    parsed = parse_point_lines(read_text_files(spark, path), dedupe=False).where(F.col("reason").isNull())
+    placed = parsed.select("dim", "v").orderBy("dim", "v").select(
+        "dim", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
+    placed = storage.checkpoint(placed)
+    parts = placed.groupBy("dim", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("dim").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    return placed.join(parts, ["dim", "part"]).select(
+        "dim", (F.col("place") - F.col("first") + F.col("before")).alias("point_id"), "v")
+
+
+def diameter_files(spark: SparkSession, args: list[str]) -> DataFrame:
+    """``path [k [seed]]``: three diameters of every point set in the text files at ``path``.
+
+    Rows ``(dim, n_points, exact, sampled, k_center)``, one per dimension; a
+    set of fewer than k points is taken whole.
+    """
+    if len(args) not in (1, 2, 3):
+        raise UsageError(f"expected 1 to 3 arguments, got {len(args)}: path [k [seed]]")
+    k = _positive_int(args[1], "k") if len(args) > 1 else 5
+    seed = int(args[2]) if len(args) > 2 else DEFAULT_SEED
+    points = _point_sets(spark, args[0]).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spark.createDataFrame([], "dim int, n_points long, exact double, sampled double, k_center double")
+    try:
+        for dim, n in sorted(map(tuple, points.groupBy("dim").count().collect())):
+            of_dim = points.where(F.col("dim") == dim).select("point_id", "v")
+            found = [diameter(of_dim, method, min(k, n), seed, dim).first()[0]
+                     for method in ("exact", "sampled", "k_center")]
+            rows = rows.unionByName(spark.range(1).select(
+                F.lit(dim).alias("dim"), F.lit(n).cast("long").alias("n_points"),
+                *[F.lit(d).alias(c) for d, c in zip(found, ("exact", "sampled", "k_center"))]))
+    finally:
+        points.unpersist()
+    return rows
+
+
+def diversity_files(spark: SparkSession, args: list[str]) -> DataFrame:
+    """``path out_dir [k L]``: k diverse points of every point set in the text files at ``path``.
+
+    Rows ``(dim, rank, v, avg_distance)``.  The coreset of L buckets is stored
+    in ``<out_dir>/coreset`` and the points are chosen from there; each set's
+    number of points and coreset size go to ``<out_dir>/report``.
+    """
+    if len(args) not in (2, 4):
+        raise UsageError(f"expected 2 or 4 arguments, got {len(args)}: path out_dir [k L]")
+    k, buckets = (_positive_int(args[2], "k"), _positive_int(args[3], "L")) if len(args) == 4 else (5, 4)
+    points = _point_sets(spark, args[0]).withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        farthest_first(points, k, ["dim", "bucket"], keep_vectors=True).select("dim", "point_id", "v") \
+            .write.mode("errorifexists").parquet(f"{args[1]}/coreset")
+        core = spark.read.parquet(f"{args[1]}/coreset")
+        sizes = points.groupBy("dim").agg(F.count("*").alias("n_points")).join(
+            core.groupBy("dim").agg(F.count("*").alias("coreset_size")), "dim")
+        sizes.write.mode("errorifexists").json(f"{args[1]}/report")
+    finally:
+        points.unpersist()
+    return match_within_groups(core, k, ["dim"]).join(core, ["dim", "point_id"]).select(
+        "dim", "rank", "v", "avg_distance")
+
+
 # --------------------------------------------------------------------------- incremental word counts
 
 MERGE_SCHEMA = T.StructType([
@@ -252,6 +360,10 @@ JOBS = {
     "class_count": class_count_job,
     "diameter": diameter_job,
     "diversity": diversity_job,
+    "word_count_files": word_count_files,
+    "class_count_files": class_count_files,
+    "diameter_files": diameter_files,
+    "diversity_files": diversity_files,
 }
 
 

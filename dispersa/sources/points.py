@@ -24,16 +24,19 @@ from dispersa.sources.text import dedupe_by_key
 
 # --------------------------------------------------------------------------- point lines
 
-def parse_point_lines(point_lines: DataFrame) -> DataFrame:
+def parse_point_lines(point_lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every distinct line with its parse: ``line_id, file_path, line, dim, v, reason``.
 
     One trailing CR and then all trailing commas are removed, and the rest is
     split at commas.  ``reason`` is the first problem that applies:
     ``empty``, ``not_finite`` (NaN, an infinity, or a number too large for a
     double), ``not_numeric``, or ``ragged`` when the dimension differs from the
-    one most numeric lines of the same file have (ties: the smaller).
+    one most numeric lines of the same file have (ties: the smaller).  Pass
+    ``dedupe=False`` when the lines are already one per line id.
     """
-    lines = dedupe_by_key(point_lines.select("line_id", "file_path", "line"), "line_id")
+    lines = point_lines.select("line_id", "file_path", "line")
+    if dedupe:
+        lines = dedupe_by_key(lines, "line_id")
     body = F.regexp_replace(strip_one_cr("line"), r",+\z", "")
     fields = F.transform(F.split(body, ",", -1), lambda f: F.trim(f))
     parsed = lines.withColumn("_body", body).withColumn("_f", fields)

@@ -7,7 +7,7 @@ are resolved here so every text job sees the same document set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa.functions.text import split_lines
@@ -29,6 +29,17 @@ def dedupe_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     return df.distinct()
 
 
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files at ``path`` (one file or a folder): ``(line_id, file_path, line)``.
+
+    LF, CR LF and a lone CR end a line; a break at the end of a file adds no
+    line.  Equal lines are separate rows with ids of their own.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"),
+                        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
 def explode_lines(df: DataFrame, text_col: str = "text", keep: list[str] | None = None,
                   position_col: str = "sub_line") -> DataFrame:
     """One row per line of ``text_col``; null texts give no rows."""
