@@ -5,7 +5,8 @@ benchmark's passages are looked up by: of every window of ten words the two
 that are rarest in the whole corpus.  A posting minus the word's place in the
 benchmark item says where in the document the item would begin.  Where the
 lists of two rare words agree on that, the item's windows are compared word
-by word with the document.
+by word with the document.  Where many of an item's rare words nearly agree,
+the document holds an altered copy: a proximity match.
 
 Only built-in column functions and joins are used.
 """
@@ -22,6 +23,11 @@ from dispersa.llm.words import word_array
 
 WINDOW_WORDS = 10
 
+# A proximity match: at least half of an item's rare words, and three of them,
+# stand where the item would begin within a stretch of twice this many words.
+NEAR_WORDS = 10
+NEAR_TERMS = 3
+
 # Benchmark text looked up in one pass over the documents.  Its rare words are
 # sent to every task, so this bounds what is broadcast; a larger benchmark
 # takes more passes.
@@ -42,7 +48,8 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     """``(documents, hits)`` for one block of benchmark items.
 
     Documents are ``(doc_id, text_hash, n_words)``; hits add the covered
-    stretches ``(begin, stop)`` and the item ids of documents that have any.
+    stretches ``(begin, stop)``, the ids of the items found and those of the
+    items nearly found, for documents that have any.
     """
     windows = stored(_windows(items), "benchmark-windows")
     counts = stored(texts.select(F.explode(word_array("text")).alias("term")).groupBy("term").count()
@@ -63,10 +70,10 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
         "doc_id", "text_hash", F.col("position").cast("long").alias("n_words")).distinct()
 
     item = items.select("item", "item_id", "words", "width")
-    aligned = postings.join(rare, "term").groupBy(
-        "doc_id", "text_hash", "item", (F.col("position") - F.col("place")).alias("offset")) \
-        .agg(F.count_distinct("place").alias("agreeing")).join(item, "item") \
-        .where(F.col("agreeing") >= F.least(F.lit(2), F.col("width")))
+    met = postings.join(rare, "term").select(
+        "doc_id", "text_hash", "item", "place", (F.col("position") - F.col("place")).alias("offset"))
+    aligned = met.groupBy("doc_id", "text_hash", "item", "offset").agg(F.count_distinct("place").alias("agreeing")) \
+        .join(item, "item").where(F.col("agreeing") >= F.least(F.lit(2), F.col("width")))
     places = stored(aligned.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("offset", "item_id", "words", "width")).alias("places")), "aligned-places")
 
@@ -82,16 +89,27 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     hits = found.select("doc_id", "text_hash", F.filter(stretches, lambda h: F.size(h["stretches"]) > 0).alias("hits")) \
         .where(F.size("hits") > 0).select(
         "doc_id", "text_hash", F.flatten(F.col("hits.stretches")).alias("stretches"), F.col("hits.item_id").alias("item_ids"))
-    return documents, stored(hits, "benchmark-hits")
+
+    # Each offset counts in two overlapping stretches, so no cluster is cut in two.
+    stretch = F.floor(F.col("offset") / NEAR_WORDS)
+    enough = rare.groupBy("item").agg(F.greatest(F.lit(NEAR_TERMS), F.count_distinct("place") / 2).alias("enough"))
+    near = met.withColumn("stretch", F.explode(F.array(stretch, stretch + 1))) \
+        .groupBy("doc_id", "text_hash", "item", "stretch").agg(F.count_distinct("place").alias("agreeing")) \
+        .where(F.col("agreeing") >= NEAR_TERMS).join(enough, "item").where("agreeing >= enough") \
+        .join(item.select("item", "item_id"), "item") \
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("item_id").alias("near_ids"))
+    return documents, stored(hits.unionByName(near, allowMissingColumns=True), "benchmark-hits")
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, item_ids, contaminated)``, one row per document.
+    """``(doc_id, n_words, n_hit, item_ids, contaminated, near_item_ids)``, one row per document.
 
     A window is ten consecutive words of a benchmark item; an item of fewer
     words is one window.  ``n_hit`` counts the document's words inside any
     occurrence of a window and ``item_ids`` lists the items with one, each
-    once, sorted as text.  Null and wordless texts have no words, and items
+    once, sorted as text.  ``near_item_ids`` lists the proximity matches in the
+    same way, exact ones included; items of few words have none, and they do
+    not make a document contaminated.  Null and wordless texts have no words, and items
     without words are never found.  An item without an id counts for
     ``n_hit`` only.  Equal rows (id and text) give one row; other columns are
     ignored.
@@ -109,21 +127,24 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     for _, more in results[1:]:
         hits = hits.unionByName(more)
     key = ["doc_id", "text_hash"]
-    if blocks > 1:
-        hits = hits.groupBy(*key).agg(F.flatten(F.collect_list("stretches")).alias("stretches"),
-                                      F.flatten(F.collect_list("item_ids")).alias("item_ids"))
+    hits = hits.groupBy(*key).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("stretches", "item_ids", "near_ids")])
     # Stretches in order; each adds what lies beyond the end reached so far.
     start = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reached"))
     covered = F.aggregate(F.array_sort("stretches"), start, lambda done, s: F.struct(
         (done["covered"] + F.greatest(F.lit(0), s["stop"] - F.greatest(s["begin"], done["reached"]))).alias("covered"),
         F.greatest(done["reached"], s["stop"]).alias("reached")))["covered"]
-    ids = F.array_sort(F.array_distinct(F.transform(F.array_compact("item_ids"), lambda i: i.cast("string"))))
-    counted = hits.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
-                          covered.cast("long").alias("n_hit"), ids.alias("item_ids"))
+
+    def listed(ids: str):
+        return F.array_sort(F.array_distinct(F.transform(F.array_compact(ids), lambda i: i.cast("string"))))
+
+    counted = hits.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), covered.cast("long").alias("n_hit"),
+                          listed("item_ids").alias("item_ids"), listed("near_ids").alias("near_item_ids"))
+    none = F.array().cast("array<string>")
     return rows.join(counted, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("text_hash").eqNullSafe(F.col("hash")), "left") \
         .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                F.col("n_hit").isNotNull().alias("contaminated"))
+                F.coalesce("item_ids", none).alias("item_ids"),
+                (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"),
+                F.coalesce("near_item_ids", none).alias("near_item_ids"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_benchmark_passages(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+                        F.array_join("near_item_ids", ",").alias("near_items"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,6 +122,19 @@ def test_benchmark_passages(spark, documents, nothing, twice):
     assert decontamination.find_benchmark_passages(twice, benchmark).count() == 4
 
 
+def test_altered_benchmark_passages_are_proximity_matches(spark):
+    """A copy with a word put in after every eighth holds no window, but nearly agrees with the item."""
+    item = prose(21, 60)
+    altered = [w for k, word in enumerate(item) for w in ([word, "extra"] if k % 8 == 7 else [word])]
+    backwards, other = list(reversed(item)), prose(22, 60)
+    documents = spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate([altered, item, other, backwards])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "few words")], "item_id long, text string")
+    rows = decontamination.find_benchmark_passages(documents, benchmark).orderBy("doc_id").collect()
+    assert [r.near_item_ids for r in rows] == [["7"], ["7"], [], []]
+    assert [r.contaminated for r in rows] == [False, True, False, False]
+
+
 def test_license_scan(documents, nothing, twice):
     rows = {r.doc_id: r for r in licenses.scan_licenses(documents).collect()}
     assert {i: (r.labels, r.n_base, r.first_word) for i, r in rows.items() if r.labels} == {
