@@ -77,18 +77,22 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     places = stored(aligned.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("offset", "item_id", "words", "width")).alias("places")), "aligned-places")
 
-    found = texts.alias("t").join(places.alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (
-        F.col("t.text_hash") == F.col("p.text_hash"))).select(
-        "t.doc_id", "t.text_hash", "places", word_array("text").alias("text_words"))
-    stretches = F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), F.transform(
-        F.filter(F.sequence(F.lit(0), F.size(p["words"]) - p["width"]), lambda s: (p["offset"] + s >= 0) & (
-            F.slice("text_words", F.greatest(p["offset"] + s, F.lit(0)) + 1, p["width"])
-            == F.slice(p["words"], s + 1, p["width"]))),
-        lambda s: F.struct((p["offset"] + s).alias("begin"), (p["offset"] + s + p["width"]).alias("stop"))
-    ).alias("stretches")))
-    hits = found.select("doc_id", "text_hash", F.filter(stretches, lambda h: F.size(h["stretches"]) > 0).alias("hits")) \
-        .where(F.size("hits") > 0).select(
-        "doc_id", "text_hash", F.flatten(F.col("hits.stretches")).alias("stretches"), F.col("hits.item_id").alias("item_ids"))
+    # Merged at every size: what a task holds does not depend on how many documents have places.
+    found = texts.alias("t").join(places.alias("p").hint("merge"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (
+        F.col("t.text_hash") == F.col("p.text_hash"))).select("t.doc_id", "t.text_hash", "places", "text")
+
+    def stretches(words):
+        return F.filter(F.transform("places", lambda p: F.struct(p["item_id"].alias("item_id"), F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(p["words"]) - p["width"]), lambda s: (p["offset"] + s >= 0) & (
+                F.slice(words, F.greatest(p["offset"] + s, F.lit(0)) + 1, p["width"])
+                == F.slice(p["words"], s + 1, p["width"]))),
+            lambda s: F.struct((p["offset"] + s).alias("begin"), (p["offset"] + s + p["width"]).alias("stop"))
+        ).alias("stretches"))), lambda h: F.size(h["stretches"]) > 0)
+
+    # As a lambda's argument the words are cut once per text, not once per comparison.
+    hit = F.explode_outer(F.transform(F.array(word_array("text")), stretches)[0])
+    hits = found.select("doc_id", "text_hash", hit.alias("hit")).where("hit is not null").select(
+        "doc_id", "text_hash", "hit.stretches", F.array("hit.item_id").alias("item_ids"))
 
     # Each offset counts in two overlapping stretches, so no cluster is cut in two.
     stretch = F.floor(F.col("offset") / NEAR_WORDS)
