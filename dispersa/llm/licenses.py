@@ -1,11 +1,11 @@
 """Licence scan by a positional index of rare licence words.
 
 The words of all licence templates are weighted by how rare they are among
-the documents (inverse document frequency).  A document looks up the postings
-``(template, place)`` of its rarest licence words; a word's position in the
-document minus its place in the template is where the template would begin.
-Templates are then compared at the places that these words agree on, and
-count only if their mandatory key phrase stands there word for word.
+the documents (inverse document frequency).  A template counts only where its
+mandatory key phrase stands word for word, so the rarest word of that phrase
+is posted as ``(template, place)``.  Its position in a document minus its
+place in the template is where the template would begin, and the template is
+compared there.  Every template is looked up, however many a document holds.
 
 Only built-in column functions are used, and a document never leaves its row.
 """
@@ -25,9 +25,6 @@ from dispersa.llm.words import LOWER, UPPER, word_array
 # Share of a template's word weight that must stand in place.
 LEAST_SCORE = 0.8
 
-# Rarest licence words that a document looks up.
-LOOKED_UP = 8
-
 
 @dataclass(frozen=True)
 class Template:
@@ -63,6 +60,11 @@ def _literal(words: list[str]) -> Column:
     return F.array(*map(F.lit, words))
 
 
+def _place(words: list[str], phrase: list[str]) -> int:
+    """Where ``phrase`` first stands in ``words``."""
+    return next(i for i in range(len(words)) if words[i:i + len(phrase)] == phrase)
+
+
 def _stands(words: Column, at: Column, phrase: list[str]) -> Column:
     """Whether ``phrase`` stands in ``words`` from position ``at`` on."""
     return reduce(lambda a, b: a & b, [F.get(words, at + k) == F.lit(w) for k, w in enumerate(phrase)])
@@ -110,24 +112,20 @@ def scan_licenses(documents: DataFrame, templates: list[Template] | None = None)
     known = F.array(*[F.struct(
         F.lit(t.label).alias("label"), _literal(w).alias("words"),
         F.array(*[F.lit(weights[x] / sum(weights[y] for y in w)) for x in w]).alias("weights"), _literal(key).alias("key"),
-        F.lit(next(i for i in range(len(w)) if w[i:i + len(key)] == key)).alias("key_place")) for t, w, key in texts])
-    postings = F.create_map(*[x for term in rarest for x in (F.lit(term), F.array(*[
-        F.struct(F.lit(n).alias("template"), F.lit(i).alias("place"))
-        for n, (_, w, _) in enumerate(texts) for i, x in enumerate(w) if x == term]).cast(
-        "array<struct<template:int,place:int>>"))])
-
-    # A template needs its key phrase, so other documents have nothing to look up.
-    gates = _literal(sorted({min(key, key=rarest.index) for _, _, key in texts}))
-    looked_up = F.slice("own", 1, LOOKED_UP)
-    hits = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains(looked_up, F.get(words, i)))
+        F.lit(_place(w, key)).alias("key_place")) for t, w, key in texts])
+    posted: dict[str, list[Column]] = {}
+    for n, (_, w, key) in enumerate(texts):
+        rare = min(key, key=rarest.index)
+        posted.setdefault(rare, []).append(F.struct(
+            F.lit(n).alias("template"), F.lit(_place(w, key) + key.index(rare)).alias("place")))
+    postings = F.create_map(*[x for term, places in posted.items() for x in (F.lit(term), F.array(*places))])
+
+    rows = rows.withColumn("looked_up", F.array_intersect("own", _literal(list(posted))))
+    hits = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.array_contains("looked_up", F.get(words, i)))
     begins = F.flatten(F.transform(hits, lambda i: F.transform(
         F.element_at(postings, F.get(words, i)),
         lambda p: F.struct(p["template"].alias("template"), (i - p["place"]).alias("begin")))))
-    rows = rows.withColumn("begins", F.when(F.arrays_overlap("own", gates), F.array_sort(begins)))
-    agreed = F.array_distinct(F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("begins") - 2), lambda i: F.get("begins", i) == F.get("begins", i + 1)),
-        lambda i: F.get("begins", i)))
-    rows = rows.withColumn("agreed", F.when(F.size("begins") > 1, agreed))
+    rows = rows.withColumn("begins", F.when(F.size("looked_up") > 0, begins))
 
     def compare(b: Column) -> Column:
         t = F.get(known, b["template"])
@@ -137,7 +135,7 @@ def scan_licenses(documents: DataFrame, templates: list[Template] | None = None)
         key = (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, F.size(t["key"])) == t["key"])
         return F.struct(t["label"].alias("label"), F.when(key, F.least(share, F.lit(1.0))).otherwise(0.0).alias("score"))
 
-    rows = rows.withColumn("matches", F.filter(F.transform("agreed", compare), lambda m: m["score"] >= LEAST_SCORE))
+    rows = rows.withColumn("matches", F.filter(F.transform("begins", compare), lambda m: m["score"] >= LEAST_SCORE))
     base = F.concat(*[f"base_{k}" for k in range(len(PHRASES))])
     base_labels = F.array_compact(F.array(*[
         F.when(F.size(f"base_{k}") > 0, F.lit(label)) for k, (label, _) in enumerate(PHRASES)]))

@@ -144,6 +144,16 @@ def test_license_scan(documents, nothing, twice):
     assert licenses.scan_licenses(twice).count() == 5
 
 
+def test_every_license_of_a_text_is_found(spark):
+    """Long notices do not keep the others in the same text from being found."""
+    notices = {t.label: t.text for t in licenses.TEMPLATES if t.label in ("mit", "bsd", "gpl-3")}
+    texts = [f"{notices['mit']}. {notices['gpl-3']}", f"{notices['bsd']}. {notices['gpl-3']}",
+             f"{' '.join(prose(31, 40))} {'. '.join(notices.values())}", " ".join(prose(32, 40))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(documents).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["gpl-3,mit", "bsd,gpl-3", "bsd,gpl-3,mit", ""]
+
+
 def test_shards(documents, nothing, twice, spark):
     many = spark.range(5000).select("id", "id").toDF("doc_id", "text")
     rows = sharding.assign_shards(many, 16).collect()
