@@ -14,42 +14,20 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispersa.llm.license_texts import TEMPLATES, Template
 from dispersa.llm.words import LOWER, UPPER, word_array
 
 # Share of a template's word weight that must stand in place.
 LEAST_SCORE = 0.8
 
-
-@dataclass(frozen=True)
-class Template:
-    """A licence text, the label it gives and the phrase in it that must stand word for word."""
-
-    label: str
-    text: str
-    key_phrase: str
-
-
 # Phrases that give their label wherever they stand.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
 
-TEMPLATES = [
-    Template("mit", "Released under the MIT License", "mit license"),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-             "permission is hereby granted free of charge"),
-    Template("apache-2", "Licensed under the Apache License, Version 2.0", "apache license"),
-    Template("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
-    Template("gpl-3", "This work is licensed under the GNU General Public License, version 3",
-             "gnu general public license version 3"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
-             "redistribution and use in source and binary forms"),
-]
-
 
 def _words(text: str) -> list[str]:
     lower = text.translate(str.maketrans(UPPER, LOWER))

@@ -154,6 +154,39 @@ def test_every_license_of_a_text_is_found(spark):
     assert [r.labels for r in rows] == ["gpl-3,mit", "bsd,gpl-3", "bsd,gpl-3,mit", ""]
 
 
+@pytest.fixture(scope="module")
+def notices():
+    """The usual notices and openings of common licences; names and years in them are made up."""
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version.")
+    return [
+        ("gpl-3", gnu.format("", 3)), ("gpl-2", gnu.format("", 2).replace(", either", "; either")),
+        ("lgpl-2.1", gnu.format("Lesser ", 2.1)), ("agpl-3", gnu.format("Affero ", 3)),
+        ("gpl-3", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation"),
+        ("gpl-2", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"),
+        ("mpl-2", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+                  "MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"),
+        ("mpl-2", "Mozilla Public License Version 2.0\n=====\n\n1. Definitions"),
+        ("isc", "Copyright (c) 2001 A. Nobody\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+                "purpose with or without fee is hereby granted, provided that the above\ncopyright notice and this "
+                "permission notice appear in all copies."),
+        ("mit", "MIT License\n\nCopyright (c) 2001 A. Nobody"),
+        ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+        ("apache-2", "# SPDX-License-Identifier: Apache-2.0"),
+        # Another licence's definitions name these without applying them.
+        ("", "means either the GNU General Public License, Version 2.0, the GNU Lesser General Public License, Version 2.1"),
+        ("", "The general public may license software, version 3 of the plan says."),
+    ]
+
+
+def test_common_notices_are_found(spark, notices):
+    documents = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    rows = licenses.scan_licenses(documents).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [label for label, _ in notices]
+
+
 def test_shards(documents, nothing, twice, spark):
     many = spark.range(5000).select("id", "id").toDF("doc_id", "text")
     rows = sharding.assign_shards(many, 16).collect()
