@@ -5,13 +5,14 @@ numbers.  The random field reads the stretches of text around digits and @
 signs, scores whole candidate spans of up to five words by their shape,
 checks and context, and picks the best segmentation by dynamic programming.
 It learns from the spans that the patterns (and quoted hexadecimal keys) mark
-in a bounded sample, and adds what the patterns' strict forms miss.
+in a bounded sample of each kind, and adds what the patterns' strict forms miss.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dispersa.llm.stored import stored
 from dispersa.llm.word_pieces import text_slices
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 LONGEST_SPAN = 5  # words
 REACH = 40  # characters read around each digit or @
-TRAINING_STRETCHES = 1500
+TRAINING_STRETCHES = 1500  # half of them without any entity, a tenth for each kind
+LEAST_SHOWN = 50  # A rarer kind's stretches are repeated, or plain text would outweigh them.
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -81,7 +84,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def stretches(text: str) -> Iterator[tuple[int, str]]:
     """``(start, part)`` of the text around digits and @ signs; parts that touch are one."""
-    begin = stop = -1
+    begin, stop = 0, -1
     for m in MARKED.finditer(text):
         if m.start() - REACH > stop:
             if stop >= 0:
@@ -184,43 +187,82 @@ class SemiMarkovField:
                     self.weights[f, kind] += speed * step / math.sqrt(squares[f, kind])
 
 
+def _marked(part: str) -> set[tuple[int, int, int]] | None:
+    """The entities ``(first word, last, kind)`` that the patterns mark; None if the field cannot learn from them."""
+    words = _words(part)
+    starts, stops = {a: i for i, (a, _) in enumerate(words)}, {b: i + 1 for i, (_, b) in enumerate(words)}
+    marked = pattern_spans(part) + [(m.start(), 4, m.end()) for m in SECRET.finditer(part)]
+    gold = {(starts.get(a), stops.get(b), kind + 1) for a, kind, b in marked}
+    return gold if words and len(words) < 200 and all(None not in g for g in gold) else None
+
+
 def train_field(parts: list[str], rounds: int = 4) -> SemiMarkovField:
     """A field learned from what the patterns mark in the given stretches of text."""
     field, squares = SemiMarkovField(), defaultdict(lambda: 1e-6)
-    examples = []
-    for part in parts:
-        words = _words(part)
-        starts, stops = {a: i for i, (a, _) in enumerate(words)}, {b: i + 1 for i, (_, b) in enumerate(words)}
-        marked = pattern_spans(part) + [(m.start(), 4, m.end()) for m in SECRET.finditer(part)]
-        gold = {(starts.get(a), stops.get(b), kind + 1) for a, kind, b in marked}
-        if words and len(words) < 200 and all(None not in g for g in gold):
-            examples.append((part, gold))
+    examples = [(part, gold) for part in parts if (gold := _marked(part)) is not None]
     for _ in range(rounds):
         for part, gold in examples:
             field.learn(part, gold, 0.5, squares)
     return field
 
 
+def _places(kind: int) -> int:
+    """How many stretches with this kind (0: without any) the field learns from."""
+    return TRAINING_STRETCHES // (10 if kind else 2)
+
+
 def _stretch_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct stretches of each kind that come first by a hash of their text."""
+    chosen: list[dict[str, int]] = [{} for _ in range(len(KINDS) + 1)]
+    last = [2 ** 32] * len(chosen)
+
+    def keep_first(kind: int) -> None:
+        first = sorted(chosen[kind].items(), key=lambda c: (c[1], c[0]))[:_places(kind)]
+        chosen[kind] = dict(first)
+        if len(first) == _places(kind):
+            last[kind] = first[-1][1]
+
     for batch in batches:
         for _, texts in text_slices(batch):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p for t in texts for _, p in stretches(t) if len(p) < 2000], pa.string())], ["part"])
+            for part in (p for t in texts for _, p in stretches(t) if len(p) < 2000):
+                place = zlib.crc32(part.encode())
+                if place > max(last) or (gold := _marked(part)) is None:
+                    continue
+                for kind in {k for _, _, k in gold} or {0}:
+                    if place <= last[kind]:
+                        chosen[kind][part] = place
+                        if len(chosen[kind]) >= 2 * _places(kind):
+                            keep_first(kind)
+    for kind in range(len(chosen)):
+        keep_first(kind)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([kind] * len(chosen[kind]), pa.int32()), pa.array(chosen[kind].values(), pa.int64()),
+             pa.array(chosen[kind], pa.string())], ["kind", "place", "part"])
 
 
 def learn_field(documents: DataFrame) -> SemiMarkovField:
-    """A field learned from at most ``TRAINING_STRETCHES`` stretches, chosen by a hash of their text."""
-    parts = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(_stretch_sample, "part string")
-    chosen = parts.orderBy(F.xxhash64("part"), "part").limit(TRAINING_STRETCHES).collect()
-    return train_field([r["part"] for r in dict.fromkeys(chosen)])
+    """A field learned from a bounded number of distinct stretches of every kind and of some without any.
+
+    They are chosen by a hash of their text, so a kind that is rare in the corpus is learned as well.
+    """
+    parts = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(
+        _stretch_sample, "kind int, place long, part string")
+    parts = stored(parts.distinct(), "training-stretches")
+    examples = []
+    for kind in range(len(KINDS) + 1):
+        rows = parts.where(F.col("kind") == kind).orderBy("place", "part").limit(_places(kind)).collect()
+        times = math.ceil(LEAST_SHOWN / len(rows)) if kind and rows else 1
+        examples += [(zlib.crc32(b"%d " % k + r["part"].encode()), r["part"]) for r in rows for k in range(times)]
+    return train_field([part for _, part in sorted(set(examples))])
 
 
 def _all_spans(text: str, field: SemiMarkovField) -> list[tuple[int, int, int, bool]]:
-    """``(start, kind, stop, base)`` in order; the field's spans give way to the patterns'."""
-    base = pattern_spans(text)
-    found = [(a, k, b, True) for a, k, b in base]
+    """``(start, kind, stop, base)`` in order; the field's spans give way to the patterns' and to quoted keys."""
+    found = [(a, k, b, True) for a, k, b in pattern_spans(text)]
+    if '"' in text:
+        found += [(m.start(), 4, m.end(), False) for m in SECRET.finditer(text)]
     at = 0
-    reached = sorted((a, b) for a, _, b in base)
+    reached = sorted((a, b) for a, _, b, _ in found)
     for begin, part in stretches(text):
         for a, kind, b in field.best(part):
             a, b = a + begin, b + begin

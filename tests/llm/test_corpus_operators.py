@@ -213,6 +213,28 @@ def test_personal_data(documents, nothing, twice):
     assert personal_data.mask_personal_data(twice).count() == 5
 
 
+def test_a_rare_kind_is_learned(spark):
+    """One made-up key among thousands of numbers, many of them in copies, is learned, found and masked."""
+    key = random.Random(9).randbytes(20).hex()
+    texts = [f"{' '.join(prose(k % 4000, 3))} {k % 4000} {' '.join(prose(k % 4000 + 1, 3))}" for k in range(6000)]
+    texts.append(f"{' '.join(prose(41, 3))} token = \"{key}\" {' '.join(prose(42, 3))}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    field = personal_data.learn_field(documents)
+    assert [(kind, texts[-1][a:b]) for a, kind, b in field.best(texts[-1])] == [(4, key)]
+    found = personal_data.find_personal_data(documents, field).where("size(spans) > 0").collect()
+    assert [(r.doc_id, s.kind, texts[r.doc_id][s.start:s.stop]) for r in found for s in r.spans] == [(6000, "secret", key)]
+
+
+def test_quoted_keys_are_found_without_learning():
+    text = f'key="{"0a1b" * 10}" and "{"7f" * 16}"'  # Made-up keys.
+    spans = personal_data._all_spans(text, personal_data.SemiMarkovField())
+    assert [(k, text[a:b], base) for a, k, b, base in spans] == [(4, "0a1b" * 10, False), (4, "7f" * 16, False)]
+
+
+def test_stretches_begin_at_the_start_of_a_text():
+    assert list(personal_data.stretches("call 12 now")) == [(0, "call 12 now")]
+
+
 def test_field_learns_spans_beyond_the_patterns():
     rng = random.Random(8)
     parts = [f"{' '.join(prose(i, 3))} key = \"{rng.getrandbits(160):040x}\" {' '.join(prose(i + 1, 3))}" for i in range(60)]
