@@ -2,7 +2,7 @@
 
 The index holds postings ``(term, document, position)`` of the words that the
 benchmark's passages are looked up by: of every window of ten words the two
-that are rarest in the whole corpus.  A posting minus the word's place in the
+that are rarest in the whole corpus, and the rarest few of every item.  A posting minus the word's place in the
 benchmark item says where in the document the item would begin.  Where the
 lists of two rare words agree on that, the item's windows are compared word
 by word with the document.  Where many of an item's rare words nearly agree,
@@ -28,6 +28,9 @@ WINDOW_WORDS = 10
 NEAR_WORDS = 10
 NEAR_TERMS = 3
 
+# Rarest words looked up of every item, besides those of its windows, so that short items can match nearly too.
+NEAR_PLACES = 5
+
 # Benchmark text looked up in one pass over the documents.  Its rare words are
 # sent to every task, so this bounds what is broadcast; a larger benchmark
 # takes more passes.
@@ -54,13 +57,19 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
     windows = stored(_windows(items), "benchmark-windows")
     counts = stored(texts.select(F.explode(word_array("text")).alias("term")).groupBy("term").count()
                     .join(windows.select("term").distinct(), "term"), "term-counts")
-    # A window with a word that the corpus lacks cannot occur in it.
-    rare = windows.join(counts, "term", "left").groupBy("item", "start").agg(
-        F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("terms")) \
-        .where(F.col("terms")[0]["count"].isNotNull()) \
-        .select("item", F.explode(F.slice("terms", 1, 2)).alias("t")) \
-        .select("item", F.col("t.place").alias("place"), F.col("t.term").alias("term")).distinct()
-    rare = stored(rare, "rare-places")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("terms")
+    known = windows.join(counts, "term", "left")
+    held = known.where(F.col("count").isNotNull())
+
+    def rarest(terms: DataFrame, n: int, exact: bool) -> DataFrame:
+        return terms.select("item", F.explode(F.slice("terms", 1, n)).alias("t")).select(
+            "item", "t.place", "t.term", F.lit(exact).alias("exact"))
+
+    # A window with a word that the corpus lacks cannot occur in it, but an altered copy may lack just that word.
+    rare = rarest(known.groupBy("item", "start").agg(ranked).where(F.col("terms")[0]["count"].isNotNull()), 2, True) \
+        .union(rarest(held.groupBy("item", "start").agg(ranked), 2, False)) \
+        .union(rarest(held.drop("start").distinct().groupBy("item").agg(ranked), NEAR_PLACES, False))
+    rare = stored(rare.groupBy("item", "place", "term").agg(F.max("exact").alias("exact")), "rare-places")
     terms = rare.select("term").union(texts.sparkSession.range(1).select(F.lit(END))).distinct()
 
     tokens = texts.select("doc_id", "text_hash",
@@ -71,8 +80,8 @@ def _occurrences(texts: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFra
 
     item = items.select("item", "item_id", "words", "width")
     met = postings.join(rare, "term").select(
-        "doc_id", "text_hash", "item", "place", (F.col("position") - F.col("place")).alias("offset"))
-    aligned = met.groupBy("doc_id", "text_hash", "item", "offset").agg(F.count_distinct("place").alias("agreeing")) \
+        "doc_id", "text_hash", "item", "place", "exact", (F.col("position") - F.col("place")).alias("offset"))
+    aligned = met.where("exact").groupBy("doc_id", "text_hash", "item", "offset").agg(F.count_distinct("place").alias("agreeing")) \
         .join(item, "item").where(F.col("agreeing") >= F.least(F.lit(2), F.col("width")))
     places = stored(aligned.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("offset", "item_id", "words", "width")).alias("places")), "aligned-places")
@@ -112,8 +121,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     words is one window.  ``n_hit`` counts the document's words inside any
     occurrence of a window and ``item_ids`` lists the items with one, each
     once, sorted as text.  ``near_item_ids`` lists the proximity matches in the
-    same way, exact ones included; items of few words have none, and they do
-    not make a document contaminated.  Null and wordless texts have no words, and items
+    same way, exact ones included; items with fewer than three words that the
+    corpus holds have none, and they do not make a document contaminated.  Null and wordless texts have no words, and items
     without words are never found.  An item without an id counts for
     ``n_hit`` only.  Equal rows (id and text) give one row; other columns are
     ignored.

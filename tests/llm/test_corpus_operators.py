@@ -135,6 +135,16 @@ def test_altered_benchmark_passages_are_proximity_matches(spark):
     assert [r.contaminated for r in rows] == [False, True, False, False]
 
 
+def test_copies_with_replaced_words_are_proximity_matches(spark):
+    """Every eighth word is replaced, so no window is whole and the corpus lacks the words replaced."""
+    items = {1: [f"{w}{k}" for k, w in enumerate(prose(23, 60))], 2: [f"{w}x{k}" for k, w in enumerate(prose(24, 10))]}
+    copies = [(i, " ".join("other" if k % 8 == 7 else w for k, w in enumerate(t))) for i, t in items.items()]
+    documents = spark.createDataFrame([*copies, (3, " ".join(prose(25, 60)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    rows = decontamination.find_benchmark_passages(documents, benchmark).orderBy("doc_id").collect()
+    assert [(r.near_item_ids, r.contaminated) for r in rows] == [(["1"], False), (["2"], False), ([], False)]
+
+
 def test_license_scan(documents, nothing, twice):
     rows = {r.doc_id: r for r in licenses.scan_licenses(documents).collect()}
     assert {i: (r.labels, r.n_base, r.first_word) for i, r in rows.items() if r.labels} == {
