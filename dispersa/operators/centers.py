@@ -8,8 +8,9 @@ chosen center, so a round costs one pass over the points:
 * an aggregate ``min_by`` per group picks the new centers (partial phase, so
   a hot group is reduced inside each task before the shuffle);
 * a join of the points with the new centers (one row per group) lowers each
-  point's distance.  The center table is broadcast when its checked row count
-  is small, and joined by a shuffle otherwise.
+  point's distance.  Spark knows the size of the stored center table and
+  sends it to every task while it is small.  A single set has one new center
+  per round, which travels in the plan instead.
 
 Every group is processed by every task, so no group, however large, has to
 fit in one task.  The state is persisted per round and checkpointed to the
@@ -31,15 +32,10 @@ from pyspark.sql import types as T
 from dispersa import storage
 from dispersa.functions.vectors import sq_dist
 from dispersa.operators.distance import attach_array
-
-# Largest number of groups whose per-round centers are broadcast.
-BROADCAST_GROUPS = 200_000
+from dispersa.operators.positions import even_buckets
 
 CHECKPOINT_EVERY = 4
 
-# Largest number of groups whose centers are carried as constants in the plan.
-LITERAL_GROUPS = 10_000
-
 # Rounds between folding the carried centers into a stored distance column.
 MATERIALIZE_EVERY = 16
 
@@ -55,83 +51,52 @@ def _join_on_groups(left: DataFrame, right: DataFrame, group_cols: list[str], ho
     return left.join(right, cond, how)
 
 
-def _farthest_first_by_join(points: DataFrame, k: int, group_cols: list[str],
-                            start: int | None, dim: int | None, keep_vectors: bool,
-                            checkpoint_every: int = CHECKPOINT_EVERY) -> DataFrame:
-    """Farthest-first for any number of groups: the per-round centers are a
-    table joined to the point state, which is persisted every round."""
-    spark = points.sparkSession
-    storage.shared_dir(spark)
-    grouped = bool(group_cols)
-    gcols = group_cols if grouped else ["_grp"]
-    pts = points.select(*(_group_key(group_cols) if grouped else [F.lit(0).alias("_grp")]),
-                        "point_id", "v")
-    if start is None:
-        first = pts.groupBy(*gcols).agg(F.min("point_id").alias("_start"))
-        state = _join_on_groups(pts, first.select(*[F.col(c).alias("_c_" + c) for c in gcols], "_start"),
-                                gcols, "inner")
-        is_start = F.col("point_id") == F.col("_start")
-    else:
-        state = pts
-        is_start = F.col("point_id") == F.lit(start)
+def _farthest_first_in_groups(points: DataFrame, k: int, group_cols: list[str], dim: int | None,
+                              keep_vectors: bool) -> DataFrame:
+    """Farthest-first in every group: the newest centers are a table joined to
+    the point state, which is persisted every round."""
+    pts = points.select(*group_cols, "point_id", "v")
+    first = pts.groupBy(*group_cols).agg(F.min("point_id").alias("_start"))
+    state = _join_on_groups(pts, first.select(*[F.col(c).alias("_c_" + c) for c in group_cols], "_start"),
+                            group_cols, "inner")
     # min_d2 < 0 marks a chosen point; +inf means no center yet.
-    state = state.select(*gcols, "point_id", "v",
-                         F.when(is_start, F.lit(-1.0)).otherwise(F.lit(float("inf"))).alias("min_d2"))
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-
-    first_centers = state.where(F.col("min_d2") < 0).select(
-        *gcols, F.lit(1).alias("rank"), "point_id", "v", F.lit(None).cast("double").alias("radius"))
-    first_centers = first_centers.persist(StorageLevel.MEMORY_AND_DISK)
-    n_groups = first_centers.count()
-    if start is not None and n_groups == 0 and not state.isEmpty():
-        state.unpersist()
-        raise ValueError(f"start point {start} is not in the input")
-    broadcast_centers = n_groups <= BROADCAST_GROUPS
-    chosen_tables = [first_centers]
-    newest = first_centers
+    state = state.select(*group_cols, "point_id", "v", F.when(F.col("point_id") == F.col("_start"), F.lit(-1.0))
+                         .otherwise(F.lit(float("inf"))).alias("min_d2")).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = state.where(F.col("min_d2") < 0).select(
+        *group_cols, F.lit(1).alias("rank"), "point_id", "v", F.lit(None).cast("double").alias("radius"))
+    newest = storage.checkpoint(newest)
+    chosen_tables = [newest]
     held = [state]
-
     for rank in range(2, k + 1):
-        centers = newest.select(*[F.col(c).alias("_c_" + c) for c in gcols],
+        centers = newest.select(*[F.col(c).alias("_c_" + c) for c in group_cols],
                                 F.col("point_id").alias("_c_id"), F.col("v").alias("_c_v"))
-        if broadcast_centers:
-            centers = F.broadcast(centers)
-        joined = _join_on_groups(state, centers, gcols, "left")
+        joined = _join_on_groups(state, centers, group_cols, "left")
         # The newest center is marked chosen; every other point moves closer.
         lowered = (
-            F.when(F.col("min_d2") < 0, F.col("min_d2"))
-            .when(F.col("_c_id").isNull(), F.col("min_d2"))
+            F.when((F.col("min_d2") < 0) | F.col("_c_id").isNull(), F.col("min_d2"))
             .when(F.col("point_id") == F.col("_c_id"), F.lit(-1.0))
             .otherwise(F.least(F.col("min_d2"), sq_dist("v", "_c_v", dim)))
         )
-        state = joined.select(*gcols, "point_id", "v", lowered.alias("min_d2"))
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = [state]
-        if (rank - 1) % checkpoint_every == 0:
+        state = joined.select(*group_cols, "point_id", "v", lowered.alias("min_d2"))
+        if rank % CHECKPOINT_EVERY == 0:
             # Cut the lineage: later rounds recompute from the shared folder.
-            state = storage.checkpoint(state).persist(StorageLevel.MEMORY_AND_DISK)
-            fresh.append(state)
+            state = storage.checkpoint(state)
+        state = state.persist(StorageLevel.MEMORY_AND_DISK)
         pick = F.min_by(F.struct("point_id", "v", "min_d2"), F.struct(-F.col("min_d2"), F.col("point_id")))
-        best = (state.where(F.col("min_d2") >= 0).groupBy(*gcols).agg(pick.alias("b"))
-                .select(*gcols, F.lit(rank).alias("rank"), F.col("b.point_id").alias("point_id"),
-                        F.col("b.v").alias("v"), F.sqrt("b.min_d2").alias("radius")))
-        best = best.persist(StorageLevel.MEMORY_AND_DISK)
-        n_new = best.count()
+        newest = storage.checkpoint(
+            state.where(F.col("min_d2") >= 0).groupBy(*group_cols).agg(pick.alias("b"))
+            .select(*group_cols, F.lit(rank).alias("rank"), "b.point_id", "b.v", F.sqrt("b.min_d2").alias("radius")))
         for old in held:
             old.unpersist()
-        held = fresh
-        if n_new == 0:
+        held = [state]
+        if newest.isEmpty():
             break
-        chosen_tables.append(best)
-        newest = best
-
+        chosen_tables.append(newest)
     for old in held:
         old.unpersist()
     out = reduce(DataFrame.unionByName, chosen_tables)
-    cols = [*group_cols, F.col("rank").cast("int").alias("rank"), "point_id", "radius"]
-    if keep_vectors:
-        cols.append("v")
-    return out.select(*cols)
+    return out.select(*group_cols, F.col("rank").cast("int").alias("rank"), "point_id", "radius",
+                      *(["v"] if keep_vectors else []))
 
 
 def _sq_dist_to_literal(v: Column, c: list[float]) -> Column:
@@ -143,100 +108,52 @@ def _sq_dist_to_literal(v: Column, c: list[float]) -> Column:
     return total
 
 
-def _farthest_first_in_plan(points: DataFrame, k: int, group_cols: list[str], start: int | None,
-                            dim: int | None, keep_vectors: bool) -> DataFrame | None:
-    """Farthest-first with the chosen centers carried as constants in the plan.
+def _farthest_first_overall(points: DataFrame, k: int, start: int | None, dim: int | None,
+                            keep_vectors: bool) -> DataFrame:
+    """Farthest-first of one set, with the chosen centers carried as constants in the plan.
 
     Each round is a single job over the cached points: every point's distance
-    to its nearest chosen center is computed in place and a partial aggregate
-    picks the farthest point per group, so only one row per group per task is
-    shuffled and only one row per group reaches the driver.  The centers are
-    at most k per group, and the group count is checked against
-    :data:`LITERAL_GROUPS` first; returns None above it.
+    to its nearest chosen center is computed in place, and one row per task
+    reaches the aggregate that picks the farthest point.
     """
-    gkey = F.to_json(F.struct(*group_cols)) if group_cols else F.lit("")
-    pts = points.select(gkey.alias("_g"), *group_cols, "point_id", "v")
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    row_fields = [*group_cols, "point_id", "v"]
-    if start is None:
-        firsts = (pts.groupBy("_g")
-                  .agg(F.min_by(F.struct(*row_fields), F.col("point_id")).alias("b"))
-                  .limit(LITERAL_GROUPS + 1).collect())
-        if len(firsts) > LITERAL_GROUPS:
-            pts.unpersist()
-            return None
-        starts = {r["_g"]: r["b"] for r in firsts}
-    else:
-        found = pts.where(F.col("point_id") == F.lit(start)).select(
-            "_g", F.struct(*row_fields).alias("b")).limit(1).collect()
-        if not found:
-            empty = pts.isEmpty()
-            pts.unpersist()
-            if empty:
-                return _result_frame(points, group_cols, [], keep_vectors)
+    pts = points.select("point_id", "v").persist(StorageLevel.MEMORY_AND_DISK)
+    at_start = pts if start is None else pts.where(F.col("point_id") == F.lit(start))
+    first = at_start.agg(F.min_by(F.struct("point_id", "v"), "point_id")).first()[0]
+    if first is None:
+        empty = pts.isEmpty()
+        pts.unpersist()
+        if not empty:
             raise ValueError(f"start point {start} is not in the input")
-        starts = {found[0]["_g"]: found[0]["b"]}
-
-    results = []
-    pending: dict[str, list[list[float]]] = {}
-    chosen: dict[str, list[int]] = {}
-    for g, b in starts.items():
-        results.append((*[b[c] for c in group_cols], 1, b["point_id"], None, list(b["v"])))
-        pending[g] = [list(b["v"])]
-        chosen[g] = [b["point_id"]]
+        return _result_frame(points, [], keep_vectors)
+    results = [(1, first["point_id"], None, list(first["v"]))]
+    recent = [list(first["v"])]
     state = pts.withColumn("_base", F.lit(float("inf")))
-    held = [pts]
-    v = F.col("v")
     for rank in range(2, k + 1):
-        if not pending:
-            break
-        if group_cols:
-            cmap = F.from_json(F.lit(json.dumps(pending)), "map<string,array<array<double>>>")
-            idmap = F.from_json(F.lit(json.dumps(chosen)), "map<string,array<bigint>>")
-            near = F.array_min(F.transform(F.try_element_at(cmap, F.col("_g")),
-                                           lambda c: sq_dist(v, c, dim)))
-            taken = F.coalesce(F.array_contains(F.try_element_at(idmap, F.col("_g")), F.col("point_id")),
-                               F.lit(False))
-        else:
-            terms = [_sq_dist_to_literal(v, c) for c in pending.get("", [])]
-            near = None if not terms else (terms[0] if len(terms) == 1 else F.least(*terms))
-            taken = F.col("point_id").isin(chosen[""])
-        d2 = F.col("_base") if near is None else F.least(F.col("_base"), near)
+        near = [_sq_dist_to_literal(F.col("v"), c) for c in recent]
+        d2 = F.least(F.col("_base"), *near) if near else F.col("_base")
         pick = F.min_by(F.struct("point_id", "v", "d2"), F.struct(-F.col("d2"), F.col("point_id")))
-        best = (state.where(~taken).select("_g", *group_cols, "point_id", "v", d2.alias("d2"))
-                .groupBy("_g").agg(pick.alias("b"), *[F.first(c).alias(c) for c in group_cols])
-                .collect())
-        if not best:
+        best = state.where(~F.col("point_id").isin([r[1] for r in results])) \
+            .select("point_id", "v", d2.alias("d2")).agg(pick).first()[0]
+        if best is None:
             break
         if (rank - 1) % MATERIALIZE_EVERY == 0:
             # Fold the centers so far into a stored column, so later rounds
             # compare against new centers only and the plan stays small.
-            folded = state.select("_g", *group_cols, "point_id", "v", d2.alias("_base"))
-            folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(folded)
-            state = storage.checkpoint(folded)
-            pending = {g: [] for g in pending}
-        for r in best:
-            g, b = r["_g"], r["b"]
-            results.append((*[r[c] for c in group_cols], rank, b["point_id"], math.sqrt(b["d2"]), list(b["v"])))
-            pending.setdefault(g, []).append(list(b["v"]))
-            chosen[g].append(b["point_id"])
-        live = {r["_g"] for r in best}
-        pending = {g: cs for g, cs in pending.items() if g in live}
-    for h in held:
-        h.unpersist()
-    return _result_frame(points, group_cols, results, keep_vectors)
-
-
-def _result_frame(points: DataFrame, group_cols: list[str], rows: list[tuple],
-                  keep_vectors: bool) -> DataFrame:
-    fields = [points.schema[c] for c in group_cols] + [
+            state = storage.checkpoint(state.select("point_id", "v", d2.alias("_base")))
+            recent = []
+        results.append((rank, best["point_id"], math.sqrt(best["d2"]), list(best["v"])))
+        recent.append(list(best["v"]))
+    pts.unpersist()
+    return _result_frame(points, results, keep_vectors)
+
+
+def _result_frame(points: DataFrame, rows: list[tuple], keep_vectors: bool) -> DataFrame:
+    schema = T.StructType([
         T.StructField("rank", T.IntegerType(), False),
         T.StructField("point_id", T.LongType(), False),
         T.StructField("radius", T.DoubleType(), True),
         T.StructField("v", T.ArrayType(T.DoubleType()), True),
-    ]
-    schema = T.StructType(fields)
+    ])
     payload = json.dumps([dict(zip(schema.names, r)) for r in rows])
     # The rows travel as one JSON literal, parsed on the JVM side.
     df = points.sparkSession.range(1).select(
@@ -263,10 +180,9 @@ def farthest_first(points: DataFrame, k: int, group_cols: list[str] | None = Non
     if start is not None and group_cols:
         raise ValueError("start applies to an ungrouped traversal only")
     storage.shared_dir(points.sparkSession)
-    out = _farthest_first_in_plan(points, k, group_cols, start, dim, keep_vectors)
-    if out is None:
-        out = _farthest_first_by_join(points, k, group_cols, start, dim, keep_vectors)
-    return out
+    if group_cols:
+        return _farthest_first_in_groups(points, k, group_cols, dim, keep_vectors)
+    return _farthest_first_overall(points, k, start, dim, keep_vectors)
 
 
 def k_center(points: DataFrame, k: int, start: int | None = None, dim: int | None = None) -> DataFrame:
@@ -299,14 +215,14 @@ def coreset(points: DataFrame, k: int, buckets: int, dim: int | None = None,
             bucket_col: Column | None = None) -> DataFrame:
     """Composable coreset: k farthest-first points inside each of ``buckets`` buckets.
 
-    The bucket is the non-negative remainder of point_id (or ``bucket_col``).
-    Rows ``(bucket, rank, point_id, v)``; a bucket with fewer than k points
-    gives all of them and empty buckets give nothing.
+    The bucket is the point's position in ascending point_id order modulo
+    ``buckets`` (or ``bucket_col``).  Rows ``(bucket, rank, point_id, v)``; a
+    bucket with fewer than k points gives all of them and empty buckets give
+    nothing.
     """
-    if buckets < 1:
-        raise ValueError("L must be at least 1")
-    b = bucket_col if bucket_col is not None else F.pmod(F.col("point_id"), F.lit(buckets))
-    bucketed = points.select(b.cast("int").alias("bucket"), "point_id", "v")
+    points = points.select("point_id", "v")
+    bucketed = even_buckets(points, buckets) if bucket_col is None else \
+        points.withColumn("bucket", bucket_col.cast("int"))
     return farthest_first(bucketed, k, ["bucket"], dim=dim, keep_vectors=True).select(
         "bucket", "rank", "point_id", "v")
 

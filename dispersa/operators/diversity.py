@@ -31,8 +31,9 @@ from pyspark.sql import types as T
 from dispersa import storage
 from dispersa.functions.vectors import sq_dist
 from dispersa.operators import kernels
-from dispersa.operators.centers import coreset, farthest_first
+from dispersa.operators.centers import farthest_first
 from dispersa.operators.distance import all_pairs, farthest_pair, sampled_diameter, DEFAULT_SEED
+from dispersa.operators.positions import even_buckets
 
 # Candidate count up to which the hull survivors are paired directly.
 HULL_PAIR_LIMIT = 4096
@@ -291,8 +292,8 @@ def maximize_diversity(points: DataFrame, k: int, buckets: int, dim: int | None
                        group_cols: list[str] | None = None) -> DataFrame:
     """k points with a large average pairwise distance, per group.
 
-    Builds the L-bucket coreset once (farthest-first inside each bucket of
-    point_id modulo L), stores it, and matches greedily on it.  Rows
+    Builds the L-bucket coreset once (farthest-first inside each of L even
+    buckets of a group), stores it, and matches greedily on it.  Rows
     ``(*group_cols, rank, point_id, avg_distance)``; min(k, coreset size)
     rows per group, no id twice.  The answer does not depend on how the
     input is partitioned or ordered.
@@ -300,11 +301,7 @@ def maximize_diversity(points: DataFrame, k: int, buckets: int, dim: int | None
     if k < 1 or buckets < 1:
         raise ValueError("k and L must be at least 1")
     group_cols = list(group_cols or [])
-    if group_cols:
-        bucket = F.pmod(F.col("point_id"), F.lit(buckets)).cast("int")
-        keyed = points.select(*group_cols, bucket.alias("bucket"), "point_id", "v")
-        core = farthest_first(keyed, k, [*group_cols, "bucket"], dim=dim, keep_vectors=True)
-    else:
-        core = coreset(points, k, buckets, dim)
+    keyed = even_buckets(points.select(*group_cols, "point_id", "v"), buckets, group_cols)
+    core = farthest_first(keyed, k, [*group_cols, "bucket"], dim=dim, keep_vectors=True)
     core = storage.checkpoint(core.select(*group_cols, "point_id", "v"))
     return match_within_groups(core, k, group_cols)

@@ -13,7 +13,7 @@ import logging
 import sys
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from dispersa.operators import classes, words
 from dispersa.operators.centers import farthest_first
 from dispersa.operators.distance import DEFAULT_SEED, sampled_diameter
 from dispersa.operators.diversity import diameter, diameter_exact, match_within_groups
+from dispersa.operators.positions import even_buckets, with_positions
 from dispersa.plans import tables
 from dispersa.sources.labels import parse_label_lines
 from dispersa.sources.points import parse_point_lines, pickup_points
@@ -120,14 +121,14 @@ def class_count_job(spark: SparkSession, args: list[str]) -> DataFrame:
     Returns ``(class, n)`` in class order and writes it to
     ``<out_dir>/counts``.  The most frequent class and the largest of K
     partitions go to ``<out_dir>/report`` (one JSON row, separate fields, so a
-    class named like a field never mixes with it).  With ``strict`` (the
-    default) an invalid line fails the job before anything is written;
-    otherwise invalid lines go to ``<out_dir>/quarantine`` with a reason.
+    class named like a field never mixes with it).  Invalid lines go to
+    ``<out_dir>/quarantine`` with a reason; with ``strict`` the first of them
+    fails the job before anything is written.
     """
     if len(args) not in (3, 4):
         raise UsageError(f"expected 3 or 4 arguments, got {len(args)}: K label_lines_path out_dir [strict]")
     k = _positive_int(args[0], "K")
-    strict = True
+    strict = False
     if len(args) == 4:
         if args[3].lower() not in ("true", "false"):
             raise UsageError(f"strict must be true or false, got {args[3]!r}")
@@ -201,8 +202,7 @@ def diameter_job(spark: SparkSession, args: list[str]) -> DataFrame:
 def diversity_job(spark: SparkSession, args: list[str]) -> DataFrame:
     """``k L pickups_path``: k diverse points through an L-bucket coreset.
 
-    The points are held in L buckets (point_id modulo L), each spread over all
-    tasks; the coreset is built once, stored, and the matching runs on that
+    The points are held in L even buckets, each spread over all tasks; the coreset is built once, stored, and the matching runs on that
     stored coreset.  Returns ``(rank, point_id, avg_distance)`` with min(k,
     coreset size) rows.  The number of points, the coreset size and the
     average distance go to a report (one JSON row) in a new
@@ -212,8 +212,7 @@ def diversity_job(spark: SparkSession, args: list[str]) -> DataFrame:
     k = _positive_int(args[0], "k")
     buckets = _positive_int(args[1], "L")
     pts = pickup_points(spark.read.parquet(args[2]))
-    held = pts.select(F.pmod(F.col("point_id"), F.lit(buckets)).cast("int").alias("bucket"), "point_id", "v") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    held = even_buckets(pts, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_points = held.count()
         core = farthest_first(held, k, ["bucket"], dim=2, keep_vectors=True).select("point_id", "v")
@@ -239,18 +238,10 @@ def _point_sets(spark: SparkSession, path: str) -> DataFrame:
     """``(dim, point_id, v)``: the valid points of comma-separated text files.
 
     Points of one dimension form a set, and ``point_id`` is a point's position
-    in it, from 0, by ascending ``v``.  The positions come from one range sort:
-    a row's place in its task plus the rows of its set in earlier tasks.
+    in it, from 0, by ascending ``v``.
     """
     parsed = parse_point_lines(read_text_files(spark, path), dedupe=False).where(F.col("reason").isNull())
-    placed = parsed.select("dim", "v").orderBy("dim", "v").select(
-        "dim", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"))
-    placed = storage.checkpoint(placed)
-    parts = placed.groupBy("dim", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    earlier = Window.partitionBy("dim").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
-    return placed.join(parts, ["dim", "part"]).select(
-        "dim", (F.col("place") - F.col("first") + F.col("before")).alias("point_id"), "v")
+    return with_positions(parsed.select("dim", "v"), ["v"], ["dim"], "point_id")
 
 
 def diameter_files(spark: SparkSession, args: list[str]) -> DataFrame:
@@ -288,6 +279,7 @@ def diversity_files(spark: SparkSession, args: list[str]) -> DataFrame:
     if len(args) not in (2, 4):
         raise UsageError(f"expected 2 or 4 arguments, got {len(args)}: path out_dir [k L]")
     k, buckets = (_positive_int(args[2], "k"), _positive_int(args[3], "L")) if len(args) == 4 else (5, 4)
+    # The ids are positions already, so their remainders are even buckets.
     points = _point_sets(spark, args[0]).withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:

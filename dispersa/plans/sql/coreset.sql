@@ -4,7 +4,7 @@ WITH RECURSIVE cur AS (
 pts AS (
   SELECT pickup_id AS id, [lat, lon] AS v, base_code FROM cur WHERE isfinite(lat) AND isfinite(lon)
 ),
-gp AS (SELECT CAST(id % 4 AS INTEGER) AS g, id, v FROM pts),
+gp AS (SELECT CAST((row_number() OVER (ORDER BY id) - 1) % 4 AS INTEGER) AS g, id, v FROM pts),
 t(g, n, ids) AS (
   SELECT g, 1, [min(id)] FROM gp GROUP BY g
   UNION ALL

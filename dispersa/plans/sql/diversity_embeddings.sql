@@ -5,7 +5,7 @@ pts AS (
   SELECT vec_id AS id, v FROM el, usual
   WHERE v IS NOT NULL AND l = ul AND len(list_filter(v, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ),
-gp AS (SELECT CAST(id % 4 AS INTEGER) AS g, id, v FROM pts),
+gp AS (SELECT CAST((row_number() OVER (ORDER BY id) - 1) % 4 AS INTEGER) AS g, id, v FROM pts),
 t(g, n, ids) AS (
   SELECT g, 1, [min(id)] FROM gp GROUP BY g
   UNION ALL

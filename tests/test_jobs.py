@@ -54,7 +54,7 @@ def test_class_count_job_strict_and_quarantine(spark):
     rows = [(0, "f", 0, "1 a", None), (1, "f", 1, "bad", None), (2, "f", 2, "3 maxPartitionSize", None)]
     spark.createDataFrame(rows, LABEL_SCHEMA).write.parquet(f"{base}/label_lines.parquet")
     with pytest.raises(ValueError, match="invalid label line 1"):
-        jobs.class_count_job(spark, ["2", f"{base}/label_lines.parquet", f"{base}/strict"])
+        jobs.class_count_job(spark, ["2", f"{base}/label_lines.parquet", f"{base}/strict", "true"])
     assert not os.path.exists(f"{base}/strict")
     out = jobs.class_count_job(spark, ["2", f"{base}/label_lines.parquet", f"{base}/loose", "false"])
     assert [tuple(r) for r in out.collect()] == [("a", 1), ("maxPartitionSize", 1)]

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dispersa.operators import centers, distance, diversity
+from dispersa.operators import centers, distance, diversity, positions
 from dispersa.operators.kernels import greedy_matching_local
 from dispersa.sources.points import (classify_vectors, current_pickups, invalid_point_lines,
                                      pickup_points, read_points)
@@ -180,13 +180,33 @@ def test_coreset_with_one_bucket_equals_k_center(spark):
     assert sorted((r["bucket"], r["point_id"]) for r in two) == [(0, 0), (0, 2), (0, 4), (1, 1), (1, 3), (1, 5)]
 
 
-def test_join_path_equals_in_plan_path(spark, monkeypatch):
+def test_coreset_buckets_are_even_whatever_the_ids(spark):
+    # All ids leave the same remainder, so only positions can spread them.
+    rows = [(4 * i + 8, [float(i % 7), float(i % 5)]) for i in range(50)]
+    placed = positions.even_buckets(_points(spark, rows).repartition(6), 4).collect()
+    assert {r["point_id"]: r["bucket"] for r in placed} == {i: n % 4 for n, (i, _) in enumerate(rows)}
+    core = centers.coreset(_points(spark, rows), 3, 4, 2).collect()
+    assert sorted((r["bucket"], r["rank"]) for r in core) == [(b, r) for b in range(4) for r in (1, 2, 3)]
+
+
+def test_positions_within_groups_and_ties(spark):
+    rng = random.Random(21)
+    rows = [(rng.randint(0, 9), rng.choice(["hot", "hot", "hot", "b", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "x int, g string").repartition(5)
+    got = positions.with_positions(df, ["x"], ["g"]).collect()
+    for g in ("hot", "b", None):
+        xs = [r["x"] for r in sorted((r for r in got if r["g"] == g), key=lambda r: r["position"])]
+        assert sorted(r["position"] for r in got if r["g"] == g) == list(range(len(xs)))
+        assert xs == sorted(x for x, gg in rows if gg == g)
+    assert positions.with_positions(df.limit(0), ["x"]).count() == 0
+
+
+def test_one_group_equals_the_ungrouped_traversal(spark):
     rng = random.Random(11)
-    rows = [(i, [rng.random(), rng.random()], i % 3) for i in range(50)]
-    df = spark.createDataFrame(rows, "point_id long, v array<double>, g int")
-    want = sorted(centers.farthest_first(df, 4, ["g"], dim=2).collect())
-    monkeypatch.setattr(centers, "LITERAL_GROUPS", 1)
-    got = sorted(centers.farthest_first(df, 4, ["g"], dim=2).collect())
+    rows = [(i, [rng.random(), rng.random()], "all") for i in range(80)]
+    df = spark.createDataFrame(rows, "point_id long, v array<double>, g string")
+    want = sorted(centers.farthest_first(df, 20, dim=2).collect())
+    got = sorted(centers.farthest_first(df, 20, ["g"], dim=2).drop("g").collect())
     assert got == want
 
 
