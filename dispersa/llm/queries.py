@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa import storage
-from dispersa.llm import bpe, decontamination, language, licenses, near_duplicates, near_vectors, personal_data, quality, sharding, token_files
+from dispersa.llm import (bpe, decontamination, fill_in_middle, language, licenses, near_duplicates, near_vectors, nearest_vectors,
+                          personal_data, quality, sharding, token_files)
+from dispersa.llm.stored import stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -103,3 +105,16 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's form and part sizes, with digests of the rearranged text and of the text restored from it."""
+    framed = stored(fill_in_middle.frame_texts(_table(spark, folder, "documents")), "text-frames")
+    return fill_in_middle.fill_in_middle(framed).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(fill_in_middle.original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def nearest_vector_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth one."""
+    return nearest_vectors.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, 10)

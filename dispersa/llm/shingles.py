@@ -70,15 +70,15 @@ def word_borders(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return starts, stops, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The hash of every word, A-Z lower-cased."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, letters: np.ndarray = LOWER) -> np.ndarray:
+    """The hash of every word; ``letters`` maps its bytes, by default A-Z to lower case."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = stops - starts
     at = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(at, lengths)
     factors = random_words(37, int(lengths.max()))
-    values = BYTE_VALUES[LOWER[data[place + np.repeat(starts, lengths)]]]
+    values = BYTE_VALUES[letters[data[place + np.repeat(starts, lengths)]]]
     return mix(np.add.reduceat(values * factors[place], at) + lengths.astype(np.uint64))
 
 
