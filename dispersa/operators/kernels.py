@@ -13,6 +13,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -170,3 +171,23 @@ def grouped_hull_partition(batches):
         ys = part["y"].to_numpy(dtype=np.float64)
         keep = _hull_reduce(ids, xs, ys)
         yield part.iloc[keep]
+
+
+def heaviest_disk(axes: list[str]):
+    """applyInArrow kernel: the cell of one square whose disk weighs the most uncovered points."""
+
+    def weigh(table: pa.Table) -> pa.Table:
+        at = np.stack([table[x].to_numpy() for x in axes], axis=1)
+        inside, uncovered = table["inside"].to_numpy(), table["open"].to_numpy()
+        own, others = at[inside], at[uncovered]
+        weight, reach = table["weight"].to_numpy()[uncovered], table["reach"][0].as_py()
+        total = np.zeros(len(own), np.int64)
+        for first in range(0, len(own), 500):
+            away = sum((own[first:first + 500, i:i + 1] - others[:, i]) ** 2 for i in range(len(axes)))
+            total[first:first + 500] = (away <= reach * reach) @ weight
+        ids = table["place"].to_numpy()[inside]
+        best = np.lexsort((ids, -total))[:1]
+        return pa.table({"guess": table["guess"].to_numpy()[:len(best)], "place": ids[best],
+                         **{x: own[best, i] for i, x in enumerate(axes)}, "total": total[best]})
+
+    return weigh

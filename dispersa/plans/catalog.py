@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa import storage
-from dispersa.operators import centers, classes, distance, diversity, words
+from dispersa.operators import centers, classes, distance, diversity, neighbors, outliers, words
 from dispersa.plans import ingest, jobs
 from dispersa.sources import labels, points, text
 from dispersa.streaming import jobs as streams
@@ -347,6 +347,11 @@ def approx_average_pairwise_distance(spark, folder):
     return distance.approx_average_pairwise_distance(_pickup_points(spark, folder), seed=SEED, dim=2)
 
 
+def nearest_neighbor_distance(spark, folder):
+    """Each pickup point's distance to the nearest other one, however far away."""
+    return neighbors.nearest_other_point(_pickup_points(spark, folder))
+
+
 def cross_distances(spark, folder):
     """The distance from every pickup point to every depot."""
     return distance.cross_distances(_pickup_points(spark, folder), _depots(spark, folder), 2)
@@ -408,6 +413,11 @@ def k_center_radius(spark, folder):
     return centers.k_center_radius(_pickup_points(spark, folder), SMALL_K, dim=2)
 
 
+def k_center_with_outliers(spark, folder):
+    """Five centers close to all but a hundredth of the pickup points, so that stray locations take up none."""
+    return outliers.k_center_with_outliers(_pickup_points(spark, folder), SMALL_K)
+
+
 def k_center_per_group(spark, folder):
     """Five farthest-first centers inside each dispatch base."""
     return centers.k_center_per_group(_pickup_points(spark, folder, ["base_code"]), SMALL_K, "base_code", 2)
