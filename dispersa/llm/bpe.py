@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.word_pieces import WordTable, id_lists, read_tokenizer, text_slices
+from dispersa.llm.word_pieces import WordTable, id_lists, kept_while_broadcast, read_tokenizer, text_slices
 
 _ENCODED = "doc_id long, ids array<int>, decoded string"
 
@@ -119,10 +118,8 @@ class TrieEncoder:
         return [found[spelled[w]] for w in words]
 
 
-@lru_cache(maxsize=1)
 def _word_table(tokenizer: str) -> tuple[WordTable, dict[int, str], dict[str, str]]:
-    """The table of a tokenizer file's text, the tokens' names and the decoded pieces,
-    shared by all tasks of a Python process."""
+    """The table of a tokenizer file's text, the tokens' names and the decoded pieces."""
     spec = json.loads(tokenizer)
     trie = TrieEncoder(spec["model"])
     table = WordTable(spec, trie.encode)
@@ -131,7 +128,7 @@ def _word_table(tokenizer: str) -> tuple[WordTable, dict[int, str], dict[str, st
 
 def _encoder(tokenizer):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, names, decoded = _word_table(tokenizer.value)
+        table, names, decoded = kept_while_broadcast(tokenizer.value, "trie", _word_table)
         for batch in batches:
             for part, texts in text_slices(batch):
                 rows = table.ids(texts)

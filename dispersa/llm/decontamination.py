@@ -161,6 +161,12 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a passage of the benchmark."""
-    found = find_benchmark_passages(documents, benchmark).where("contaminated").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that hold a passage of the benchmark, all columns kept.
+
+    Each text is judged by itself, so rows that repeat an id or have none are
+    treated like any other.  Null and empty texts stay.
+    """
+    digest = F.xxhash64(F.col("text").cast("string"))
+    texts = documents.select(digest.alias("doc_id"), "text")
+    found = find_benchmark_passages(texts, benchmark).where("contaminated").select(F.col("doc_id").alias("digest")).distinct()
+    return documents.join(found, digest == found["digest"], "left_anti").select(*documents.columns)

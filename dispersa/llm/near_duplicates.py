@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dispersa.llm.components import components
 from dispersa.llm.shingles import mix, random_words, shingle_sets
-from dispersa.llm.stored import stored
+from dispersa.llm.stored import numbered, stored
 
 SIMILARITY_PERCENT = 75
 CHUNKS = 8
@@ -197,6 +197,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` without those that repeat an earlier one; the smallest id of each group stays."""
-    repeats = near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one row of every group of near copies, all columns kept.
+
+    The row with the smallest id stays, one without an id only if there is no
+    other.  Rows are compared one by one, so repeated rows and copies without
+    an id go too.  Null, empty and wordless texts are no copies of each other.
+    """
+    rows, row = numbered(documents)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("member"), "component_id")
+    ids = rows.select(F.col(row).alias("member"), F.col("doc_id").alias("id"))
+    first = groups.join(ids, "member").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("none"), "id", "member")).alias("first"))
+    return rows.join(first.select(F.col("first.member").alias(row)), row, "left_semi").select(*documents.columns)

@@ -317,7 +317,10 @@ def find_personal_data(documents: DataFrame, field: SemiMarkovField) -> DataFram
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """``documents`` with each span of personal data replaced by its kind, such as ``<email>``."""
+    """``documents`` with each span of personal data replaced by its kind, such as ``<email>``.
+
+    Every input row gives one row with all its columns; null texts become empty.
+    """
     field = learn_field(documents)
     others = [c for c in documents.columns if c != "text"]
     rows = documents.select(F.struct(*others).alias("others"), F.col("text").cast("string").alias("text"))

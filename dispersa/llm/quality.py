@@ -148,19 +148,21 @@ def fit_scorer(features: np.ndarray, bad: np.ndarray, steps: int = 300, decay: f
 def learn_quality(documents: DataFrame) -> np.ndarray:
     """The scorer's weights, learned from the votes on all documents.
 
-    The votes come to the driver as one count per pattern.  The scorer sees at
-    most about ``TRAINING_DOCUMENTS`` documents, chosen by a hash of their ids.
+    The votes come to the driver as one count per pattern.  The scorer sees
+    about ``TRAINING_DOCUMENTS`` distinct texts, never over twice as many,
+    chosen by a hash of the text.
     Without documents all weights are 0.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    patterns = texts.select("text").mapInArrow(_votes, "votes array<int>, n long") \
+    texts = documents.select(F.col("text").cast("string").alias("text"))
+    patterns = texts.mapInArrow(_votes, "votes array<int>, n long") \
         .groupBy("votes").agg(F.sum("n").alias("n")).collect()
     if not patterns:
         return np.zeros(FEATURES + 1)
     counts = np.array([r["n"] for r in patterns], float)
     model = VoteModel(np.array([r["votes"] for r in patterns]), counts)
     every = math.ceil(counts.sum() / TRAINING_DOCUMENTS)
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    # Copies count once, so a text that fills a large part of the corpus cannot fill the sample.
+    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0).distinct().limit(2 * TRAINING_DOCUMENTS)
     rows = chosen.mapInArrow(_trainer(model), "bad double, features array<float>").toArrow()
     if not rows.num_rows:
         return np.zeros(FEATURES + 1)
@@ -195,7 +197,11 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def drop_low_quality(documents: DataFrame) -> DataFrame:
-    """``documents`` without the texts that the scorer, learned from them, rejects."""
+    """``documents`` without the texts that the scorer, learned from them, rejects.
+
+    All columns are kept.  Null, empty and very short texts stay, and rows that
+    repeat a text share its fate.
+    """
     weights = learn_quality(documents)
     others = [c for c in documents.columns if c != "text"]
     row = documents.select(F.struct(*others).alias("others"), F.col("text").cast("string").alias("text"))

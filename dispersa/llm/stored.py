@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dispersa import storage
 
@@ -16,3 +17,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = storage.scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df``, stored with a number for each row, and the name of that column.
+
+    Equal rows and rows without an id can be told apart by it.
+    """
+    name = "row"
+    while name.lower() in [c.lower() for c in df.columns]:
+        name = f"_{name}"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name

@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dispersa.llm.word_pieces import WordTable, id_lists, read_tokenizer, text_slices
+from dispersa.llm.word_pieces import WordTable, id_lists, kept_while_broadcast, read_tokenizer, text_slices
 
 END_ID = 2
 ROW_GROUP_BYTES = 64 * 1024 * 1024
@@ -48,15 +47,14 @@ def _library_encoder(tokenizer: Tokenizer):
     return encode
 
 
-@lru_cache(maxsize=1)
 def _word_table(tokenizer: str) -> WordTable:
-    """The table of a tokenizer file's text, shared by all tasks of a Python process."""
+    """The table of a tokenizer file's text, filled by the library."""
     return WordTable(json.loads(tokenizer), _library_encoder(Tokenizer.from_str(tokenizer)))
 
 
 def _writer(tokenizer, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_table(tokenizer.value)
+        table = kept_while_broadcast(tokenizer.value, "library", _word_table)
         end, part, start = np.array([end_id], np.int32).tobytes(), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, texts in text_slices(batch):

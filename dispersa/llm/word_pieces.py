@@ -23,16 +23,19 @@ from dispersa.llm.shingles import text_chunks
 # Characters of distinct words that a Python process remembers before it starts over.
 REMEMBERED_CHARACTERS = 8_000_000
 
+# A word of Latin letters, maybe with one mark after it: the tokenizer's pattern cuts it just there.
+SIMPLE = re.compile("([a-z\u00df-\u00f6\u00f8-\u024f]+)([.,;:!?]?)").fullmatch
 
-def read_tokenizer(path: str) -> str:
-    """The tokenizer file's text, checked to be of the kind described above."""
+
+def read_tokenizer(path: str) -> dict[str, str]:
+    """``{"text": ...}``, the tokenizer file's text, checked to be of the kind described above."""
     with open(path, encoding="utf-8") as f:
         text = f.read()
     spec = json.loads(text)
     steps = [s["type"] for s in spec["normalizer"]["normalizers"]]
     if spec["model"]["type"] != "BPE" or steps != ["NFC", "Replace", "Lowercase"] or spec.get("decoder"):
         raise ValueError(f"{path} is not a lower-casing word-level BPE tokenizer")
-    return text
+    return {"text": text}
 
 
 class WordTable:
@@ -77,16 +80,38 @@ class WordTable:
             self._start_over()
         known = self.known
         cut = [self.cut(t) for t in texts]
-        new = {piece: self.words(piece) for piece in set().union(*cut).difference(known)}
-        words = sorted(set().union(*new.values()).difference(known))
+        words, marked, others = [], [], {}
+        for piece in set().union(*cut).difference(known):
+            simple = SIMPLE(piece)
+            if simple is None:
+                others[piece] = self.words(piece)
+            elif simple[2]:
+                marked.append(simple.groups())
+            else:
+                words.append(piece)
+        parts = {p for pair in marked for p in pair}.union(*others.values())
+        words += parts.difference(known, words)
         for w, ids in zip(words, self.encode(words)):
             known[w] = array("i", ids).tobytes()
-        for piece, parts in new.items():
-            known[piece] = known[parts[0]] if len(parts) == 1 else b"".join([known[w] for w in parts])
-        self.characters += sum(map(len, words)) + sum(map(len, new))
+        for word, mark in marked:
+            known[word + mark] = known[word] + known[mark]
+        for piece, parts in others.items():
+            known[piece] = b"".join([known[w] for w in parts])
+        self.characters += sum(map(len, words)) + sum(len(w) + 1 for w, _ in marked) + sum(map(len, others))
         return [(pieces, b"".join(map(known.__getitem__, pieces))) for pieces in cut]
 
 
+def kept_while_broadcast(tokenizer: dict, name: str, make: Callable[[str], object]):
+    """``make(text)`` for a broadcast ``{"text": ...}`` tokenizer file, made once per Python process.
+
+    The result is kept in the broadcast value itself, so the tasks of a stage
+    share it and the process lets go of it once it works for another stage.
+    """
+    if name not in tokenizer:
+        tokenizer[name] = make(tokenizer["text"])
+    return tokenizer[name]
+
+
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Pieces of a batch of a few megabytes of text, with their texts (null: empty)."""
     for first, _, offsets in text_chunks(batch.column("text")):
