@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispersa.llm.word_pieces import WordTable, id_lists, kept_while_broadcast, read_tokenizer, text_slices
+from dispersa.llm.word_pieces import REMEMBERED_CHARACTERS, WordTable, id_lists, kept_while_broadcast, read_tokenizer, text_slices
 
 _ENCODED = "doc_id long, ids array<int>, decoded string"
 
@@ -122,7 +122,8 @@ def _word_table(tokenizer: str) -> tuple[WordTable, dict[int, str], dict[str, st
     """The table of a tokenizer file's text, the tokens' names and the decoded pieces."""
     spec = json.loads(tokenizer)
     trie = TrieEncoder(spec["model"])
-    table = WordTable(spec, trie.encode)
+    # Half as many words as usual, because their decoded text is remembered too.
+    table = WordTable(spec, trie.encode, REMEMBERED_CHARACTERS // 2)
     return table, trie.names | {i: t for t, i in table.special.items()}, {}
 
 

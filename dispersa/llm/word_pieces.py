@@ -46,12 +46,12 @@ class WordTable:
     tokenizer's pattern.  ``encode`` gives the id lists of a list of words.
     """
 
-    def __init__(self, spec: dict, encode: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, spec: dict, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED_CHARACTERS):
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.borders = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.encode = encode
+        self.encode, self.remembered = encode, remembered
         self._start_over()
 
     def _start_over(self) -> None:
@@ -76,7 +76,7 @@ class WordTable:
 
     def ids(self, texts: list[str]) -> list[tuple[list[str], bytes]]:
         """For every text its pieces and its ids as 32-bit integers."""
-        if self.characters > REMEMBERED_CHARACTERS:
+        if self.characters > self.remembered:
             self._start_over()
         known = self.known
         cut = [self.cut(t) for t in texts]
