@@ -171,18 +171,6 @@ def pairwise_distance_histogram(points: DataFrame, width: float = 0.0625, dim: i
         "n_pairs")
 
 
-def farthest_pair(pairs: DataFrame) -> DataFrame:
-    """The pair with the largest ``d2``; ties to the smallest ``(id_a, id_b)``.
-
-    One row ``(d2, id_a, id_b)``, or no row without pairs.
-    """
-    # Two cheap passes (a max, then the few pairs reaching it) beat one pass
-    # that compares whole structs for every pair.
-    top = pairs.agg(F.max("d2")).scalar()
-    return (pairs.where(F.col("d2") >= top).select("d2", "id_a", "id_b")
-            .orderBy("id_a", "id_b").limit(1))
-
-
 # --------------------------------------------------------------------------- small sets
 
 def centers_array(centers: DataFrame) -> Column:

@@ -1,19 +1,16 @@
 """Exact diameters and diverse subsets.
 
-Diameter (largest pairwise distance).  In the plane the farthest pair of a
-set always lies on its convex hull, so the exact diameter does not need all
-n² pairs: every partition reduces its points to hull candidates in a
-vectorized NumPy kernel (``mapInPandas``), the candidates are reduced again
-in fewer partitions while they are many, and only the survivors are paired.
-Other dimensions pair all points that lie far enough from the mean.
+Diameter (largest pairwise distance).  The pairs that can be farthest are
+found through boxes of points (:mod:`dispersa.operators.boxes`), in any
+dimension.  In the plane the farthest pair lies on the convex hull, so every
+partition first reduces its points to hull candidates in a vectorized NumPy
+kernel (``mapInPandas``).
 
 Greedy matching (Hassin, Rubinstein and Tamir): take the farthest pair of
 unchosen points floor(k/2) times, plus the smallest unchosen id for odd k.
-On a full planar point set each pick is a hull-reduced diameter of the
-unchosen points, one distributed pass per pick.  In other dimensions one
-pass over all pairs keeps, per point, its best k - 1 partners; the picks
-lie in a short list of pairs kept by both ends.  On a coreset, whose size is
-bounded by k·L, every group is matched in one ``applyInPandas`` task.
+On a full point set each pick is an exact diameter of the unchosen points.
+On a coreset, whose size is bounded by k·L, every group is matched in one
+``applyInPandas`` task.
 
 Diversity maximization (Ceccarello, Pietracaprina, Pucci and Upfal): the
 matching applied to the union of per-bucket farthest-first coresets.
@@ -21,56 +18,28 @@ matching applied to the union of per-bucket farthest-first coresets.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispersa import storage
-from dispersa.functions.vectors import sq_dist
-from dispersa.operators import kernels
+from dispersa.operators import boxes, kernels
 from dispersa.operators.centers import farthest_first
-from dispersa.operators.distance import all_pairs, farthest_pair, sampled_diameter, DEFAULT_SEED
+from dispersa.operators.distance import DEFAULT_SEED, sampled_diameter, vector_dim
 from dispersa.operators.positions import even_buckets
 
-# Candidate count up to which the hull survivors are paired directly.
-HULL_PAIR_LIMIT = 4096
-
-HULL_TASK_POINTS = kernels.HULL_TASK_POINTS
-
 _HULL_SCHEMA = "point_id long, x double, y double"
 
 
-# --------------------------------------------------------------------------- planar hull
-
 def hull_candidates(points: DataFrame) -> DataFrame:
     """Planar points that may be convex hull vertices: ``(point_id, v)``.
 
-    Level one reduces each input partition in place; while the survivors are
-    many they are spread over fewer partitions and reduced again.  Every hull
-    vertex (with the smallest id at its location, per partition) survives.
+    Every task reduces its own points.  Every hull vertex survives, with the
+    smallest id that its task holds at that location.
     """
     flat = points.select("point_id", F.col("v")[0].alias("x"), F.col("v")[1].alias("y"))
-    cand = flat.mapInPandas(kernels.hull_partition, _HULL_SCHEMA)
-    cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cand.count()
-    while n > HULL_PAIR_LIMIT:
-        parts = max(1, math.ceil(n / HULL_TASK_POINTS))
-        nxt = cand.repartition(parts).mapInPandas(kernels.hull_partition, _HULL_SCHEMA)
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        m = nxt.count()
-        cand.unpersist()
-        cand = nxt
-        if parts == 1 or m >= n:
-            break
-        n = m
-    # The caller unpersists the returned frame when it is done with it.
-    out = cand.select("point_id", F.array("x", "y").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    cand.unpersist()
-    return out
+    return flat.mapInPandas(kernels.hull_partition, _HULL_SCHEMA).select("point_id", F.array("x", "y").alias("v"))
 
 
 def _two_smallest(points: DataFrame):
@@ -80,37 +49,15 @@ def _two_smallest(points: DataFrame):
 
 def _farthest_pair_row(points: DataFrame, dim: int | None):
     """``(d2, id_a, id_b)`` of the farthest pair (ties to the smallest ids), or None."""
-    n = points.count()
-    if n <= HULL_PAIR_LIMIT:
-        # Few points: pair them all directly, no hull kernel needed.
-        best = farthest_pair(all_pairs(points, dim, n=n, method="broadcast")).collect()
-        return (best[0]["d2"], best[0]["id_a"], best[0]["id_b"]) if best else None
-    if dim == 2:
-        cand = hull_candidates(points)
-        best = farthest_pair(all_pairs(cand, 2, n=cand.count(), method="broadcast")).collect()
-        cand.unpersist()
-        if best and best[0]["d2"] > 0:
-            return best[0]["d2"], best[0]["id_a"], best[0]["id_b"]
-        # Every location coincides: any two points form a farthest pair.
-        ids = _two_smallest(points)
-        return (0.0, ids[0], ids[1]) if len(ids) == 2 else None
-    best = farthest_pair(all_pairs(_outer_points(points), dim)).collect()
-    return (best[0]["d2"], best[0]["id_a"], best[0]["id_b"]) if best else None
-
-
-def _outer_points(points: DataFrame) -> DataFrame:
-    """The points that can end a farthest pair, in any dimension.
-
-    Let R be the largest distance from the mean and D the distance of some
-    pair.  A point nearer to the mean than D - R is within D of all others.
-    """
-    size = points.select(F.size("v")).first()[0]
-    mean = F.array(*map(F.lit, points.agg(*[F.avg(F.col("v")[i]) for i in range(size)]).first()))
-    far = points.select("v", F.sqrt(sq_dist(F.col("v"), mean, size)).alias("d")).agg(F.max_by("v", "d"), F.max("d")).first()
-    other = F.sqrt(sq_dist(F.col("v"), F.array(*map(F.lit, far[0])), size))
-    pair = points.agg(F.max(other)).first()[0]
-    # The margin keeps ties that rounding moves below the limit.
-    return points.where(F.sqrt(sq_dist(F.col("v"), mean, size)) >= (pair - far[1]) - 1e-9 * pair)
+    dim = dim or vector_dim(points)
+    if dim is None:
+        return None
+    best = boxes.farthest_pair(hull_candidates(points) if dim == 2 else points, dim)
+    if best:
+        return best
+    # Every location coincides: any two points form a farthest pair.
+    ids = _two_smallest(points)
+    return (0.0, ids[0], ids[1]) if len(ids) == 2 else None
 
 
 def diameter_exact(points: DataFrame, dim: int | None = None) -> DataFrame:
@@ -234,8 +181,6 @@ def diverse_matching(points: DataFrame, k: int, dim: int | None = None) -> DataF
     n = pts.count()
     if k >= n:
         ranked = [r["point_id"] for r in pts.select("point_id").orderBy("point_id").collect()]
-    elif dim != 2:
-        ranked = _matching_from_pruned_pairs(pts, k, dim, n)
     else:
         ranked = []
         for _ in range(k // 2):
@@ -248,38 +193,6 @@ def diverse_matching(points: DataFrame, k: int, dim: int | None = None) -> DataF
     return _ranked_frame(spark, ranked)
 
 
-def _matching_from_pruned_pairs(points: DataFrame, k: int, dim: int | None, n: int) -> list[int]:
-    """Greedy matching in one pass over all pairs, for any dimension.
-
-    Before any pick at most k - 2 points are used, so every pick is among the
-    best k - 1 pairs of both its endpoints (order: distance descending, then
-    ids).  Each point keeps those pairs (a windowed top-k, limited inside
-    each task before the shuffle), pairs kept by both ends survive, and every
-    pick lies within the best (k-1)(k-2)+1 of them, a list bounded by k that
-    the driver walks.
-    """
-    ranked: list[int] = []
-    if k >= 2:
-        pairs = all_pairs(points, dim, n=n)
-        ends = pairs.select(F.col("id_a").alias("p"), "id_a", "id_b", "d2").unionByName(
-            pairs.select(F.col("id_b").alias("p"), "id_a", "id_b", "d2"))
-        w = Window.partitionBy("p").orderBy(F.desc("d2"), "id_a", "id_b")
-        top = ends.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k - 1)
-        mutual = top.groupBy("id_a", "id_b", "d2").agg(F.count("*").alias("_ends")).where(F.col("_ends") == 2)
-        short = mutual.orderBy(F.desc("d2"), "id_a", "id_b").limit((k - 1) * (k - 2) + 1).collect()
-        used: set[int] = set()
-        for r in short:
-            if len(ranked) >= 2 * (k // 2):
-                break
-            if r["id_a"] not in used and r["id_b"] not in used:
-                ranked += [r["id_a"], r["id_b"]]
-                used.update((r["id_a"], r["id_b"]))
-    if k % 2 == 1:
-        rest = points.where(~F.col("point_id").isin(ranked)) if ranked else points
-        ranked += _two_smallest(rest)[:1]
-    return ranked
-
-
 def _ranked_frame(spark, ids: list[int]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(i + 1).alias("rank"), F.lit(int(p)).cast("long").alias("point_id"))
                      for i, p in enumerate(ids)]) if ids else \

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dispersa.operators import centers, distance, diversity, positions
+from dispersa.operators import boxes, centers, distance, diversity, positions
 from dispersa.operators.kernels import greedy_matching_local
 from dispersa.sources.points import (classify_vectors, current_pickups, invalid_point_lines,
                                      pickup_points, read_points)
@@ -62,8 +62,7 @@ def test_single_point_and_identical_points(spark):
     assert [r["point_id"] for r in diversity.diverse_matching(same, 2, 2).orderBy("rank").collect()] == [0, 1]
 
 
-def test_identical_points_through_the_hull(spark, monkeypatch):
-    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 1)
+def test_identical_points_in_several_partitions(spark):
     same = _points(spark, [(i, [2.0, 2.0]) for i in (3, 1, 2, 0, 9, 7)]).repartition(3)
     row = diversity.diameter_exact(same, 2).first()
     assert (row["diameter"], row["id_a"], row["id_b"]) == (0.0, 0, 1)
@@ -81,9 +80,8 @@ def test_pairwise_distances_methods_agree(spark):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_hull_diameter_matches_brute_force_with_ties(spark, seed, monkeypatch):
-    # A tiny pairing limit sends these 300 points through the hull reduction,
-    # level after level.
-    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 4)
+    # A tiny limit splits the cells again and again.
+    monkeypatch.setattr(boxes, "COMPARED", 4)
     rng = random.Random(seed)
     rows = [(rng.randint(-50, 10**6), [float(rng.randint(0, 6)), float(rng.randint(0, 6))]) for _ in range(300)]
     rows = list({i: v for i, v in rows}.items())
@@ -94,8 +92,7 @@ def test_hull_diameter_matches_brute_force_with_ties(spark, seed, monkeypatch):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_diverse_matching_matches_brute_force(spark, seed, monkeypatch):
-    monkeypatch.setattr(diversity, "HULL_PAIR_LIMIT", 4)
+def test_diverse_matching_matches_brute_force(spark, seed):
     rng = random.Random(seed)
     rows = [(i, [float(rng.randint(0, 4)), float(rng.randint(0, 4))]) for i in range(60)]
     pts = _points(spark, rows).repartition(4)
@@ -105,7 +102,7 @@ def test_diverse_matching_matches_brute_force(spark, seed, monkeypatch):
 
 
 @pytest.mark.parametrize("seed", [6, 7])
-def test_pruned_matching_in_three_dimensions_matches_brute_force(spark, seed):
+def test_matching_in_three_dimensions_matches_brute_force(spark, seed):
     rng = random.Random(seed)
     rows = [(i, [float(rng.randint(0, 3)) for _ in range(3)]) for i in range(50)]
     pts = _points(spark, rows).repartition(3)
@@ -116,6 +113,22 @@ def test_pruned_matching_in_three_dimensions_matches_brute_force(spark, seed):
         assert unrolled == got
 
 
+@pytest.mark.parametrize("dim", [1, 3, 10])
+def test_boxes_find_the_diameter_and_rule_out_most_pairs(spark, monkeypatch, dim):
+    monkeypatch.setattr(boxes, "COMPARED", 20_000)
+    rng = random.Random(dim)
+    rows = [(i, [rng.gauss(0, 1) ** 3 for _ in range(dim)]) for i in range(900)]
+    rows += [(i + 5000, v) for i, v in rows[:50]]
+    row = diversity.diameter_exact(_points(spark, rows).repartition(4), dim).first()
+    want = _brute_diameter(rows)
+    assert (row["diameter"], row["id_a"], row["id_b"]) == (pytest.approx(want[0], rel=1e-12), *want[1:])
+    flat = spark.createDataFrame([(i, *v) for i, v in rows], ["point_id", *[f"x{i}" for i in range(dim)]])
+    pairs, held = boxes.remaining_pairs(flat, [f"x{i}" for i in range(dim)], len(rows))
+    sizes = {r["cell"]: r["count"] for r in held.groupBy("cell").count().collect()}
+    # Boxes say less about distances the more axes there are.
+    assert sum(sizes[r["a"]] * sizes[r["b"]] for r in pairs.collect()) < len(rows) ** 2 / (40 if dim < 10 else 1.1)
+
+
 def test_diameter_per_group_matches_brute_force(spark):
     rng = random.Random(8)
     rows = []
