@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dispersa import storage
 from dispersa.functions.text import split_words, utf16_length
 
 STRATEGIES = ("direct", "salted", "partition")
@@ -35,16 +36,66 @@ def tf_idf(docs: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
     """Weight of each word in each document: ``(*id_cols, word, n, n_documents, weight)``.
 
     ``weight`` is n times the logarithm of (documents + 1) / (n_documents + 1),
-    so a word that stands in every document weighs nothing.
+    so a word that stands in every document weighs nothing.  The numbers of
+    documents are stored first; then Spark can split the rows of a frequent
+    word over many tasks when it joins them.
     """
     counts = term_counts(docs, id_cols)
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_documents"))
+    spread = storage.checkpoint(counts.groupBy("word").agg(F.count("*").alias("n_documents")))
     total = docs.agg(F.count("*")).scalar()
     return counts.join(spread, "word").select(
         *[c for c in counts.columns], "n_documents",
         (F.col("n") * F.log((total + 1) / (F.col("n_documents") + 1))).alias("weight"))
 
 
+def collocations(docs: DataFrame) -> DataFrame:
+    """Every pair of adjacent words: ``(word, next_word, n, n_word, n_next, weight)``.
+
+    ``n_word`` and ``n_next`` count the pairs that start with the one and end
+    with the other word.  ``weight`` is n times the logarithm of how much more
+    often the pair occurs than if both were independent.
+    """
+    pairs = F.transform(F.array(split_words("text")), lambda w: F.arrays_zip(
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))).alias("word"),
+        F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0))).alias("next_word")))
+    found = docs.select(F.explode(F.flatten(pairs)).alias("p")).select("p.word", "p.next_word")
+    counts = storage.checkpoint(found.groupBy("word", "next_word").agg(F.count("*").alias("n")))
+    starts = storage.checkpoint(counts.groupBy("word").agg(F.sum("n").alias("n_word")))
+    ends = storage.checkpoint(counts.groupBy("next_word").agg(F.sum("n").alias("n_next")))
+    total = starts.agg(F.sum("n_word").cast("double")).first()[0] or 0.0
+    ratio = F.col("n") * F.lit(total) / (F.col("n_word").cast("double") * F.col("n_next"))
+    return counts.join(starts, "word").join(ends, "next_word").select(
+        "word", "next_word", "n", "n_word", "n_next", (F.col("n") * F.log(ratio)).alias("weight"))
+
+
+# Precision of the stored vocabulary sketches: a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def vocabulary_sketches(docs: DataFrame, day_col: str) -> DataFrame:
+    """``(day, sketch)``: a mergeable distinct-count sketch of each day's words, also for days without any."""
+    words = docs.select(F.col(day_col).alias("day"), F.explode_outer(split_words("text")).alias("word"))
+    return words.groupBy("day").agg(F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch"))
+
+
+def vocabulary_over_time(sketches: DataFrame) -> DataFrame:
+    """``(day, vocabulary, vocabulary_7_days, vocabulary_to_date)`` from stored sketches alone.
+
+    A day may have several sketches, also of the same words.  The spans are
+    merged in day order, over one small row per day.
+    """
+    daily = sketches.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    by_day = Window.orderBy(F.unix_date("day"))
+
+    def words(sketch):
+        return F.hll_sketch_estimate(sketch).cast("double")
+
+    return daily.select(
+        "day", words(F.col("sketch")).alias("vocabulary"),
+        words(F.hll_union_agg("sketch").over(by_day.rangeBetween(-6, 0))).alias("vocabulary_7_days"),
+        words(F.hll_union_agg("sketch").over(by_day.rowsBetween(Window.unboundedPreceding, 0))).alias("vocabulary_to_date"))
+
+
 def word_count(docs: DataFrame, strategy: str = "direct", buckets: int = 4,
                id_cols: list[str] | None = None) -> DataFrame:
     """Corpus frequency of every word: ``(word, n)``.

@@ -133,6 +133,18 @@ def tf_idf(spark, folder):
     return words.tf_idf(_docs(spark, folder))
 
 
+def collocations(spark, folder):
+    """Adjacent words with their count and how far it exceeds chance."""
+    return words.collocations(_docs(spark, folder))
+
+
+def vocabulary_over_time(spark, folder):
+    """Vocabulary per load day, per week and to date, from stored daily sketches."""
+    store = storage.scratch_path(spark, "vocabulary")
+    jobs.load_vocabulary(_table(spark, folder, "text_lines"), store)
+    return jobs.stored_vocabulary(spark, store)
+
+
 def approx_distinct_words(spark, folder):
     """HyperLogLog estimate of the vocabulary size; no word is shuffled."""
     return words.approx_distinct_words(_docs(spark, folder))

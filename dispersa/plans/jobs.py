@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import sys
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from dispersa.operators.positions import even_buckets, with_positions
 from dispersa.plans import tables
 from dispersa.sources.labels import parse_label_lines
 from dispersa.sources.points import parse_point_lines, pickup_points
-from dispersa.sources.text import dedupe_by_key, read_documents, read_text_files
+from dispersa.sources.text import dedupe_by_key, explode_lines, read_documents, read_text_files
 
 log = logging.getLogger("dispersa.jobs")
 
@@ -295,6 +296,27 @@ def diversity_files(spark: SparkSession, args: list[str]) -> DataFrame:
         "dim", "rank", "v", "avg_distance")
 
 
+# --------------------------------------------------------------------------- vocabulary over time
+
+SKETCH_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("sketch", T.BinaryType())])
+
+
+def load_vocabulary(text_lines: DataFrame, store: str) -> None:
+    """Add the words of ``text_lines``, by the UTC day they were loaded, to the daily sketches in ``store``.
+
+    Sketches of the same words merge into themselves, so lines may come
+    repeatedly and in any order.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    docs = explode_lines(text_lines.withColumn("day", day), "text", ["day"])
+    tables.write_batch(words.vocabulary_sketches(docs, "day"), store, uuid.uuid4().hex)
+
+
+def stored_vocabulary(spark: SparkSession, store: str) -> DataFrame:
+    """Vocabulary per day, per seven days and to date, from the sketches in ``store``."""
+    return words.vocabulary_over_time(tables.read_batches(spark, store, SKETCH_SCHEMA))
+
+
 # --------------------------------------------------------------------------- incremental word counts
 
 MERGE_SCHEMA = T.StructType([

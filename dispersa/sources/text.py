@@ -7,7 +7,7 @@ are resolved here so every text job sees the same document set.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispersa.functions.text import split_lines
@@ -30,14 +30,34 @@ def dedupe_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files at ``path`` (one file or a folder): ``(line_id, file_path, line)``.
+    """Every line of the text files at ``path`` (one file or a folder): ``(line_id, file_path, line_no, line)``.
 
     LF, CR LF and a lone CR end a line; a break at the end of a file adds no
-    line.  Equal lines are separate rows with ids of their own.
+    line.  ``line_no`` is the line's position in its file, from 0, however the
+    file was split for reading: a split counts on from the lines before it.
+    ``line_id`` is unique within one read.  A byte-order mark stays in its line.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(F.monotonically_increasing_id().alias("line_id"),
-                        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    # Only LF ends a row here, so that the bytes of a file can be accounted for.
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"))
+    lines = raw.select("file_path", "size", "block", F.octet_length("value").alias("bytes"),
+                       F.posexplode(split_lines("value")).alias("sub", "line")) \
+        .withColumn("line_id", F.monotonically_increasing_id())
+    first = F.when(F.col("sub") == 0, F.col("bytes") + 1)
+    blocks = lines.groupBy("file_path", "block").agg(
+        F.min("line_id").alias("first_id"), F.count("*").alias("n"), F.sum(first).alias("bytes"), F.max("size").alias("size"))
+    in_file = Window.partitionBy("file_path")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader skips a byte-order mark, so three bytes of the file are missing in its lines.
+    blocks = blocks.select(
+        F.col("file_path").alias("of_file"), F.col("block").alias("of_block"),
+        (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_id")).alias("shift"),
+        (F.col("size") - F.sum("bytes").over(in_file) >= 2).alias("marked"))
+    line_no = F.col("line_id") + F.col("shift")
+    return lines.join(blocks, (F.col("file_path") == F.col("of_file")) & (F.col("block") == F.col("of_block"))).select(
+        "line_id", "file_path", line_no.alias("line_no"),
+        F.when(F.col("marked") & (line_no == 0), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"))
 
 
 def explode_lines(df: DataFrame, text_col: str = "text", keep: list[str] | None = None,

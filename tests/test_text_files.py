@@ -6,13 +6,15 @@ import itertools
 import json
 import math
 import os
+import random
+import re
 
 import pytest
 
 from dispersa.operators.centers import refine_centers
 from dispersa.operators.distance import pairwise_distance_histogram
 from dispersa.operators.diversity import diameter_exact
-from dispersa.plans import jobs
+from dispersa.plans import ingest, jobs
 
 
 def _write(folder, **files):
@@ -106,3 +108,39 @@ def test_centers_move_to_the_mean_of_their_points(spark):
     wrong = spark.createDataFrame([("a", 1, [3.0, 1.0])], "kind string, center_id long, v array<double>")
     with pytest.raises(Exception, match="another dimension"):
         refine_centers(points, wrong, "kind", 1).collect()
+
+
+def _lines(text):
+    """The lines of a text; LF, CR LF and a lone CR end one, also the last."""
+    parts = re.split("\r\n|\r|\n", text)
+    return parts[:-1] if parts[-1] == "" else parts
+
+
+def test_lines_keep_their_positions_however_files_are_split(spark, scratch):
+    rng = random.Random(4)
+    files = {f"f{i}.txt": "".join(rng.choice(["ab", "é", "\n", "\r\n", "\r", " ", "\ufeff", "\u2028"]) for _ in range(4000))
+             for i in range(4)}
+    files["f0.txt"] = "\ufeff" + files["f0.txt"].lstrip("\ufeff")
+    files["f1.txt"] = "\ufeffone"
+    files["f2.txt"] = "x" + files["f2.txt"] + "\n\n"
+    os.mkdir(f"{scratch}/in")
+
+    def write(share):
+        for name, text in files.items():
+            lines = re.findall("[^\r\n]*(?:\r\n|\r|\n)|[^\r\n]+", text)
+            with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+                f.write("".join(lines[:int(len(lines) * share)]))
+
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for share, size in ((0.5, "1000b"), (1, "700b"), (1, before)):
+            write(share)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            ingest.ingest_text_files(spark, f"{scratch}/in", f"{scratch}/stored")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {}
+    for r in ingest.stored_file_lines(spark, f"{scratch}/stored").collect():
+        got.setdefault(os.path.basename(r["file_path"]), []).append((r["line_no"], r["text"]))
+    for name, text in files.items():
+        assert sorted(got[name]) == list(enumerate(_lines(text))), name
