@@ -20,6 +20,7 @@ with the same rows, so the stored result neither loses nor doubles a line.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,7 @@ WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 CLASS_TOTALS = T.StructType([T.StructField("class", T.StringType()), T.StructField("n", T.LongType())])
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType())),
+    T.StructField("loaded_at", T.TimestampType()),
 ])
 
 
@@ -146,16 +148,19 @@ def pickups_stream_upsert(pickups: DataFrame, store: str, checkpoint: str, avail
 def _summary_stream(pickups: DataFrame, store: str, checkpoint: str, size: int, available_now: bool):
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        fresh = pickup_points(df)
+        rows = current_pickups(df)
         earlier = [b for b in tables.batch_names(spark, store) if b < _batch_name(batch_id)]
         if earlier:
-            previous = tables.read_batches(spark, store, SUMMARY_SCHEMA).where(
-                F.col("batch") == earlier[-1]).select("point_id", "v")
-            # A pickup seen again in this batch replaces its summarized version.
-            previous = previous.join(fresh.select("point_id"), "point_id", "left_anti")
-            fresh = fresh.unionByName(previous)
-        summary = farthest_first(fresh, size, dim=2, keep_vectors=True).select("point_id", "v")
+            # The summarized points compete with the new rows, and the newest version of each
+            # pickup counts: a late older one changes nothing, one without a location removes it.
+            previous = tables.read_batches(spark, store, SUMMARY_SCHEMA).where(F.col("batch") == earlier[-1]).select(
+                F.col("point_id").alias("pickup_id"), "loaded_at", F.col("v")[0].alias("lat"), F.col("v")[1].alias("lon"))
+            rows = current_pickups(rows.unionByName(previous, allowMissingColumns=True))
+        points = pickup_points(rows, keep=["loaded_at"], current=True).persist(StorageLevel.MEMORY_AND_DISK)
+        chosen = farthest_first(points, size, dim=2).select("point_id")
+        summary = points.join(chosen, "point_id").select(*SUMMARY_SCHEMA.names)
         tables.write_batch(summary, store, _batch_name(batch_id))
+        points.unpersist()
 
     return _run(pickups.writeStream.foreachBatch(write), checkpoint, available_now)
 

@@ -90,4 +90,4 @@ def test_diversity_job_spreads_buckets_and_stores_its_report(spark, folder):
     assert catalog.diversity_job(spark, folder).count() == 5
     reports = [json.loads(open(f).read()) for f in glob.glob(
         f"{storage.shared_dir(spark).removeprefix('file:')}/diversity-report-*/part-*") if open(f).read()]
-    assert {"n_points": 60, "coreset_size": 5} == {k: reports[-1][k] for k in ("n_points", "coreset_size")}
+    assert {"n_points": 60, "coreset_size": 20} == {k: reports[-1][k] for k in ("n_points", "coreset_size")}

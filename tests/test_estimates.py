@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
@@ -52,7 +53,6 @@ def test_stream_summaries_are_bounded_subsets(spark, data_dir):
 
 
 def test_center_stream_over_several_batches(spark, tmp_path):
-    import datetime as dt
     src, store = str(tmp_path / "src"), str(tmp_path / "store")
     rng = random.Random(4)
     t0 = dt.datetime(2026, 3, 1)
@@ -64,3 +64,18 @@ def test_center_stream_over_several_batches(spark, tmp_path):
     summary = streams.latest_summary(spark, store)
     assert summary.count() == 4
     assert summary.agg(F.max("point_id")).first()[0] < 300
+
+
+def test_center_streams_keep_the_newest_version_of_a_pickup(spark, scratch):
+    """Late older versions change nothing; a version without a location takes the pickup out."""
+    def at(hour):
+        return dt.datetime(2026, 3, 1, hour, tzinfo=dt.timezone.utc)
+
+    batches = [[(1, 5, 0.0), (2, 5, 10.0), (3, 5, 20.0)], [(1, 3, 900.0), (2, 4, None)], [(3, 6, None), (4, 6, 5.0)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame([(i, at(0), at(h), "dsp-1", x, x) for i, h, x in rows], PICKUP_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = streams.read_stream(spark, f"{scratch}/in", PICKUP_SCHEMA)
+        streams.k_center_stream(stream, f"{scratch}/store", f"{scratch}/checkpoint", 3)
+        got = {r["point_id"]: r["v"][0] for r in streams.latest_summary(spark, f"{scratch}/store").collect()}
+        assert got == ({1: 0.0, 2: 10.0, 3: 20.0} if n < 2 else {1: 0.0, 2: 10.0, 4: 5.0})
