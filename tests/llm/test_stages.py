@@ -54,7 +54,8 @@ def test_the_pipeline_on_odd_and_empty_tables(spark, scratch):
         rows.write.parquet(f"{scratch}/{name}/documents.parquet")
         benchmark.write.parquet(f"{scratch}/{name}/benchmark.parquet")
     out = {r["doc_id"]: r["decoded"] for r in corpus_pipeline.run(spark, f"{scratch}/full").collect()}
-    assert set(out) == {1, 4, 5, None} and "example" not in out[5] and out[1].replace("</w>", "")[:3] == texts[0][1][:3]
+    assert set(out) == {1, 4, 5, None} and "example" not in out[5].replace(" ", "")
+    assert out[1].replace("</w>", "").replace(" ", "") == texts[0][1].replace(" ", "")
     assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
     docs = spark.read.parquet(f"{scratch}/full/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
