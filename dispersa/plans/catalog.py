@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispersa import storage
-from dispersa.operators import centers, classes, distance, diversity, neighbors, outliers, words
+from dispersa.operators import centers, classes, distance, diversity, neighbors, outliers, remoteness, words
 from dispersa.plans import ingest, jobs
 from dispersa.sources import labels, points, text
 from dispersa.streaming import jobs as streams
@@ -364,6 +364,11 @@ def nearest_neighbor_distance(spark, folder):
     return neighbors.nearest_other_point(_pickup_points(spark, folder))
 
 
+def mean_distance_per_point(spark, folder):
+    """Each pickup point's mean distance to all others, within 1%, to tell central pickups from remote ones."""
+    return remoteness.mean_distance_per_point(_pickup_points(spark, folder))
+
+
 def cross_distances(spark, folder):
     """The distance from every pickup point to every depot."""
     return distance.cross_distances(_pickup_points(spark, folder), _depots(spark, folder), 2)

@@ -1,4 +1,4 @@
-"""Nearest other points and centers with strays, against brute force on small point sets."""
+"""Nearest other points, mean distances and centers with strays, against brute force on small point sets."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from dispersa.operators import neighbors, outliers
+from dispersa.operators import neighbors, outliers, remoteness
 
 
 def _points(spark, rows):
@@ -72,3 +72,25 @@ def test_centers_with_strays_of_few_places(spark):
     assert len(outliers.k_center_with_outliers(_points(spark, rows), 4, 0).collect()) == 4
     assert outliers.k_center_with_outliers(_points(spark, rows), 20).count() == 10
     assert outliers.k_center_with_outliers(_points(spark, []), 2).count() == 0
+
+
+@pytest.mark.parametrize("error", [0.01, 0.1])
+def test_mean_distances_keep_the_guaranteed_error(spark, error):
+    rng = random.Random(5)
+    rows = _crowd(2, 300)[:-4] + [(9000 + i, [50 + rng.expovariate(2), 5.0]) for i in range(60)] + [(9999, [80.0, -7.0])]
+    got = dict(map(tuple, remoteness.mean_distance_per_point(_points(spark, rows).repartition(3), error).collect()))
+    want = {i: sum(math.dist(v, w) for _, w in rows) / (len(rows) - 1) for i, v in rows}
+    assert got.keys() == want.keys()
+    assert max(abs(got[i] / want[i] - 1) for i in want) <= error
+
+
+def test_mean_distances_of_few_points(spark):
+    def means(rows, dim=2):
+        return [tuple(r) for r in sorted(remoteness.mean_distance_per_point(_points(spark, rows), dim=dim).collect())]
+
+    assert means([]) == []
+    assert means([(3, [1.0, 2.0])]) == [(3, None)]
+    assert means([(3, [0.1, 0.7]), (4, [0.1, 0.7]), (5, [0.1, 0.7])]) == [(3, 0.0), (4, 0.0), (5, 0.0)]
+    line = means([(1, [0.0, 0.0, 1.0]), (2, [0.0, 0.0, 3.0]), (3, [0.0, 0.0, 9.0])], 3)
+    assert [m for _, m in line] == pytest.approx([5.0, 4.0, 7.0], rel=0.01)
+    assert remoteness.average_distance(_points(spark, [(3, [1.0, 2.0]), (4, [4.0, 6.0])])).first()[0] == pytest.approx(5.0, rel=0.01)
