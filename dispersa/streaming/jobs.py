@@ -12,10 +12,10 @@ with the same rows, so the stored result neither loses nor doubles a line.
 * The pickup upsert needs no state: each micro-batch writes its newest
   version per pickup id and the table keeps the latest ``loaded_at``.
 * Center and coreset maintenance carry a summary of at most k (or k·L)
-  points from micro-batch to micro-batch: the summary of the previous batch
-  is merged with the new points and reduced by farthest-first traversal,
-  the composable-coreset property keeping the result a constant-factor
-  approximation in bounded memory.
+  points from micro-batch to micro-batch: the new points are reduced by
+  farthest-first traversal and merged into the summary so that all points
+  ever seen stay within a constant factor of the best radius
+  (see :mod:`dispersa.operators.doubling`).
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from dispersa.operators.centers import farthest_first
 from dispersa.operators.diversity import match_within_groups
+from dispersa.operators.doubling import merge_centers
 from dispersa.operators.words import explode_words
 from dispersa.plans import tables
 from dispersa.plans.ingest import PICKUP_SCHEMA, QUARANTINE_SCHEMA
@@ -48,7 +49,8 @@ WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 CLASS_TOTALS = T.StructType([T.StructField("class", T.StringType()), T.StructField("n", T.LongType())])
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("point_id", T.LongType()), T.StructField("v", T.ArrayType(T.DoubleType())),
-    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType()), T.StructField("anchor", T.BooleanType()),
+    T.StructField("reach", T.DoubleType()),
 ])
 
 
@@ -149,16 +151,27 @@ def _summary_stream(pickups: DataFrame, store: str, checkpoint: str, size: int,
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         rows = current_pickups(df)
+        anchors, reach = {}, 0.0
         earlier = [b for b in tables.batch_names(spark, store) if b < _batch_name(batch_id)]
         if earlier:
             # The summarized points compete with the new rows, and the newest version of each
             # pickup counts: a late older one changes nothing, one without a location removes it.
-            previous = tables.read_batches(spark, store, SUMMARY_SCHEMA).where(F.col("batch") == earlier[-1]).select(
+            summary = tables.read_batches(spark, store, SUMMARY_SCHEMA).where(F.col("batch") == earlier[-1])
+            held = summary.where("anchor").select("point_id", "v", "reach").collect()
+            anchors, reach = {r["point_id"]: r["v"] for r in held}, max((r["reach"] for r in held), default=0.0)
+            previous = summary.select(
                 F.col("point_id").alias("pickup_id"), "loaded_at", F.col("v")[0].alias("lat"), F.col("v")[1].alias("lon"))
             rows = current_pickups(rows.unionByName(previous, allowMissingColumns=True))
         points = pickup_points(rows, keep=["loaded_at"], current=True).persist(StorageLevel.MEMORY_AND_DISK)
         chosen = farthest_first(points, size, dim=2).select("point_id")
-        summary = points.join(chosen, "point_id").select(*SUMMARY_SCHEMA.names)
+        # At most ``size`` points each: those of this batch, and the anchors, which may have moved.
+        ids = [r["point_id"] for r in chosen.collect()] + list(anchors)
+        at = {r["point_id"]: r["v"] for r in points.where(F.col("point_id").isin(ids)).orderBy("point_id").collect()}
+        stay = [(i, v) for i, v in at.items() if anchors.get(i) == v]
+        kept, fillers, reach = merge_centers(stay, [(i, v) for i, v in at.items() if anchors.get(i) != v], size, reach)
+        ids = [i for i, _ in kept]
+        summary = points.where(F.col("point_id").isin(ids + [i for i, _ in fillers])).select(
+            "point_id", "v", "loaded_at", F.col("point_id").isin(ids).alias("anchor"), F.lit(reach).alias("reach"))
         tables.write_batch(summary, store, _batch_name(batch_id))
         points.unpersist()
 
@@ -177,8 +190,8 @@ def k_center_stream(pickups: DataFrame, store: str, checkpoint: str, k: int = 5,
                     available_now: bool = True):
     """Maintain k centers of streamed pickup points in bounded memory.
 
-    The summary after each micro-batch is the farthest-first k-subset of the
-    previous summary and the new points.
+    After any number of micro-batches every point seen lies within 10 times the
+    best radius of a center, as long as no center's pickup is corrected.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from dispersa.operators import neighbors, outliers, remoteness
+from dispersa.operators import doubling, neighbors, outliers, remoteness
 
 
 def _points(spark, rows):
@@ -45,6 +45,30 @@ def test_nearest_other_point_of_few_points(spark):
     assert distances([(1, [0.0, 0.0, 1.0]), (2, [0.0, 0.0, 3.0]), (3, [9.0, 0.0, 3.0])], 3) == [(1, 2.0), (2, 2.0), (3, 9.0)]
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_merged_centers_keep_their_bound_over_many_batches(seed):
+    """Batches that drift outwards, each as close to the centers as it can be without becoming one."""
+    rng = random.Random(seed)
+    k, seen, anchors, fillers, reach = 3, [], [], [], 0.0
+    for b in range(40):
+        new = [(b * 3 + i, [rng.choice([-1, 1]) * 1.3**b * rng.random(), rng.random()]) for i in range(3)]
+        seen += new
+        anchors, fillers, reach = doubling.merge_centers(anchors, fillers + new, k, reach)
+        assert len(anchors) + len(fillers) == k
+        # k + 1 points farthest-first: no k centers have less than half their last distance.
+        far = [seen[0][1]]
+        for _ in range(k):
+            far.append(max((v for _, v in seen), key=lambda v: min(math.dist(v, c) for c in far)))
+        least = min(math.dist(v, far[-1]) for v in far[:-1]) / 2
+        assert max(min(math.dist(v, c) for _, c in anchors) for _, v in seen) <= min(2 * reach, 16 * least) + 1e-9
+
+
+def test_merged_centers_of_equal_points():
+    same = [(i, [1.0, 1.0]) for i in range(5)]
+    assert doubling.merge_centers([], same, 3, 0.0) == (same[:1], same[1:3], 0.0)
+    assert doubling.merge_centers([], [], 3, 0.0) == ([], [], 0.0)
+
+
 def _radius(points, centers, z):
     away = sorted(min(math.dist(p, c) for c in centers) for p in points)
     return away[len(points) - z - 1] if z < len(points) else 0.0
