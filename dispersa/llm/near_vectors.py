@@ -29,6 +29,12 @@ LEAF_VECTORS = 1000
 # Vectors that the split points are taken from; all vectors are indexed.
 SAMPLE_VECTORS = 20_000
 
+# Sampled vectors that a median needs.  Nodes with fewer split where the last node above with enough would.
+MEDIAN_VECTORS = 16
+
+# Cosines that a task holds at a time.
+COSINES_AT_ONCE = 1_000_000
+
 _INDEXED = "vec_id long, copies long, v array<double>, leaves array<int>"
 _FOUND = "vec_id long, root long, n_links long"
 
@@ -44,19 +50,29 @@ class Forest:
         self.directions /= np.linalg.norm(self.directions, axis=1, keepdims=True)
         # Half the usual distance, along a random direction, of two vectors at the threshold.
         self.overlap = 0.5 * math.sqrt(2 - 2 * least_cosine) / math.sqrt(dim)
-        self.splits = np.zeros((TREES, 1 << depth))
+        # The splits below the sampled levels depend on the sampled node only, so a deeper forest is hardly larger.
+        self.sampled = min(depth, int(math.log2(max(len(sample) / MEDIAN_VECTORS, 1))))
+        self.splits = np.zeros((TREES, 1 << self.sampled))
+        self.lower_splits = np.zeros((TREES, 1 << self.sampled, depth - self.sampled))
         for tree in range(TREES):
             along = sample @ self.directions[tree]
             rows, nodes = np.arange(len(sample)), np.ones(len(sample), np.int64)
-            for level in range(depth):
+            for level in range(self.sampled + 1):
                 order = np.argsort(nodes, kind="stable")
                 found, first = np.unique(nodes[order], return_index=True)
                 for node, part in zip(found, np.split(rows[order], first[1:])):
-                    self.splits[tree, node] = np.median(along[part, level])
-                rows, nodes = self._down(tree, level, along, rows, nodes)
+                    if level < self.sampled:
+                        self.splits[tree, node] = np.median(along[part, level])
+                    elif level < depth:
+                        self.lower_splits[tree, node - (1 << level)] = np.median(along[part, level:], axis=0)
+                if level < self.sampled:
+                    rows, nodes = self._down(tree, level, along, rows, nodes)
 
     def _down(self, tree, level, along, rows, nodes):
-        beyond = along[rows, level] - self.splits[tree, nodes]
+        below = level - self.sampled
+        splits = self.splits[tree, nodes] if below < 0 else \
+            self.lower_splits[tree, (nodes >> below) - (1 << self.sampled), below]
+        beyond = along[rows, level] - splits
         left, right = beyond <= self.overlap, beyond >= -self.overlap
         return np.concatenate([rows[left], rows[right]]), np.concatenate([2 * nodes[left], 2 * nodes[right] + 1])
 
@@ -93,6 +109,18 @@ def _indexer(forest: Forest, dim: int):
     return index
 
 
+def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row of every component, after linking the rows ``a`` with the rows ``b``."""
+    while True:
+        ends = np.stack([roots[a], roots[b]])
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return roots
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+
+
 def _comparer(dim: int, least_cosine: float):
     def first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The smallest leaf that the rows of two padded leaf tables have in common."""
@@ -115,9 +143,9 @@ def _comparer(dim: int, least_cosine: float):
         leaves = np.full((len(ids), int(sizes.max())), -1, np.int32)
         leaves[np.arange(leaves.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        pairs = []
-        for at in range(0, len(ids), 500):
-            a, b = np.nonzero(vectors[at:at + 500] @ vectors.T >= least_cosine)
+        step = max(1, COSINES_AT_ONCE // len(ids))
+        for at in range(0, len(ids), step):
+            a, b = np.nonzero(vectors[at:at + step] @ vectors.T >= least_cosine)
             a += at
             kept = (a != b) & ((low == high) | (block[a] != block[b]))
             a, b = a[kept], b[kept]
@@ -125,16 +153,7 @@ def _comparer(dim: int, least_cosine: float):
                 x, y = a[part:part + 200_000], b[part:part + 200_000]
                 first = first_shared(leaves[x], leaves[y]) == leaf
                 links += np.bincount(x[first], copies[y[first]], len(ids)).astype(np.int64)
-            pairs.append((a, b))
-        changed = True
-        while changed:
-            changed = False
-            for a, b in pairs:
-                lower = roots.copy()
-                np.minimum.at(lower, a, roots[b])
-                lower = np.minimum(lower, lower[lower])
-                changed |= bool((lower != roots).any())
-                roots = lower
+            roots = _joined(roots, a, b)
         some = np.flatnonzero((links > 0) | (roots != np.arange(len(ids))))
         return pa.table({"vec_id": ids[some], "root": ids[roots[some]], "n_links": links[some]})
 
@@ -165,7 +184,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame:
             F.count("*").alias("n")).collect()):
         own = classes.where(F.size("v") == dim)
         sample = own.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("v").toArrow()
-        depth = max(0, math.ceil(math.log2(min(n / LEAF_VECTORS, SAMPLE_VECTORS / 16))))
+        depth = max(0, math.ceil(math.log2(n / LEAF_VECTORS)))
         forest = Forest(_matrix(sample["v"], dim), depth, least_cosine)
         indexed = stored(own.select("vec_id", "copies", "v").mapInArrow(
             _indexer(forest, dim), _INDEXED), "forest")

@@ -254,19 +254,30 @@ def test_field_learns_spans_beyond_the_patterns():
     assert [text[a:b] for a, kind, b in field.best(text) if kind == 4] == ["0123456789abcdef0123456789abcdef01234567"]
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("leaf, sample", [(1000, 20_000), (100, 150)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, leaf, sample):
+    """The second forest is deeper than its sample reaches, and compares in small steps."""
+    monkeypatch.setattr(near_vectors, "LEAF_VECTORS", leaf)
+    monkeypatch.setattr(near_vectors, "SAMPLE_VECTORS", sample)
+    monkeypatch.setattr(near_vectors, "COSINES_AT_ONCE", 100 * leaf)
     rng = np.random.default_rng(9)
     vectors = np.repeat(rng.standard_normal((300, 16)), 10, axis=0) + 0.15 * rng.standard_normal((3000, 16))
     rows = [(i, v.tolist(), "a") for i, v in enumerate(vectors)]
     odd = [None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0]]
     rows += [(3000 + i, v, "b") for i, v in enumerate(odd)] + [(3010, rows[5][1], "c"), (None, rows[5][1], "c")]
     found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, leaf string"))
-    links = {r.vec_id: r.n_links for r in found.collect()}
+    found = found.collect()
+    links = {r.vec_id: r.n_links for r in found}
     unit = np.vstack([vectors, vectors[5]])
     unit /= np.linalg.norm(unit, axis=1)[:, None]
     wanted = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     assert sum(links[i] for i in range(3000)) >= 0.99 * wanted[:3000].sum()
     assert all(links[i] <= wanted[i] for i in range(3000))
+    roots, near = np.arange(len(unit)), unit @ unit.T >= 0.95
+    for _ in range(50):
+        roots = np.where(near, roots, len(unit)).min(axis=1)
+    reached = {r.vec_id: r.component_id for r in found}
+    assert sum(reached[i] == roots[i] for i in range(3000)) >= 0.99 * 3000
     assert links[3010] == wanted[5] and not any(links[3000 + i] for i in range(7)) and links[None] == 0
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
