@@ -40,7 +40,7 @@ def _norm(terms: list[Column]) -> Column:
 
 
 def _cells(flat: DataFrame, axes: list[str], low: list[float], width: float, level: int) -> DataFrame:
-    """``(*c, parent, cell, n, m_x.., size)``: number, mean and largest distance from it of each cell's points."""
+    """``(parent, cell, n, m_x.., size)``: number and mean of each cell's points, and a bound for their distance from it."""
     keys = [F.floor((F.col(x) - F.lit(a)) * F.lit(PARTS**level / width)).alias(f"c{x}") for x, a in zip(axes, low)]
     held = flat.groupBy(*keys).agg(F.count("*").alias("n"), *[f(x).alias(f"{name}_{x}") for x in axes for f, name in (
         (F.avg, "m"), (F.min, "low"), (F.max, "high"))])
