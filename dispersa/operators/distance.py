@@ -1,7 +1,8 @@
 """Distances over point sets ``(point_id bigint, v array<double>)``.
 
-Pair operators are quadratic by nature.  They are planned as one of two
-joins, chosen by the checked size of the input:
+Pair operators are quadratic by nature, except for the average distance of
+many planar points (:mod:`dispersa.operators.distance_sum`).  They are planned
+as one of two joins, chosen by the checked size of the input:
 
 * broadcast nested loop: every task streams its share of the points against
   a broadcast copy of all of them (used while the points fit comfortably in
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dispersa import storage
 from dispersa.functions.vectors import sq_dist
+from dispersa.operators.distance_sum import sum_of_distances
 
 # Largest estimated size of the point set broadcast whole to every task in a
 # pair join (id plus 8 bytes per coordinate per point).  Above it the block
@@ -38,6 +40,10 @@ ASSUMED_DIM = 64
 # spread over several tasks per core (below it one task finishes quickly).
 SPREAD_POINTS = 4000
 
+# Point count up to which comparing all pairs takes no longer than adding up
+# their distances by cells.
+ALL_PAIRS_POINTS = 150_000
+
 # Centers scored at a time, as one array value sent to every task.
 CENTER_BLOCK = 100_000
 
@@ -149,9 +155,14 @@ def average_pairwise_distance(points: DataFrame, dim: int | None = None, method:
 
     ``avg_distance`` is null with fewer than two points; ``n_pairs`` is
     n(n-1)/2 as a 64-bit count.  The square roots are summed right after the
-    join, so no pair is shuffled.
+    join, so no pair is shuffled.  For many planar points the sum is taken by
+    cells, which differs from that by rounding only, unless ``method`` names a join.
     """
     n = points.count()
+    if method == "auto" and dim == 2 and n > ALL_PAIRS_POINTS:
+        n_pairs = n * (n - 1) // 2
+        return points.sparkSession.range(1).select(
+            F.lit(sum_of_distances(points) / n_pairs).alias("avg_distance"), F.lit(n_pairs).cast("long").alias("n_pairs"))
     pairs = all_pairs(points, dim, n=n, method=method)
     return pairs.agg(F.avg(F.sqrt("d2")).alias("avg_distance")).select(
         "avg_distance", F.lit(n * (n - 1) // 2).cast("long").alias("n_pairs"))

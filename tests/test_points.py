@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dispersa.operators import boxes, centers, distance, diversity, positions
+from dispersa.operators import boxes, centers, distance, distance_sum, diversity, positions
 from dispersa.operators.kernels import greedy_matching_local
 from dispersa.sources.points import (classify_vectors, current_pickups, invalid_point_lines,
                                      pickup_points, read_points)
@@ -51,6 +51,22 @@ def test_rectangle_diameter_and_average(spark):
     assert abs(blocks["avg_distance"] - avg["avg_distance"]) < 1e-12
 
 
+def test_average_distance_by_cells_equals_all_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    at = np.concatenate([rng.normal(50, 0.1, (1500, 2)), rng.uniform(49, 51, (1500, 2)), np.full((200, 2), 50.25), [[0.0, 0.0]]])
+    pts = _points(spark, [(i, [float(x), float(y)]) for i, (x, y) in enumerate(at)])
+    # Small limits, so that few points already take many cells.
+    monkeypatch.setattr(distance, "ALL_PAIRS_POINTS", 100)
+    monkeypatch.setattr(distance_sum, "COMPARED", 2000)
+    monkeypatch.setattr(distance, "all_pairs", None)
+    row = distance.average_pairwise_distance(pts, 2).first()
+    n = len(at)
+    want = sum(np.sqrt(((at[i + 1:] - at[i]) ** 2).sum(axis=1)).sum() for i in range(n)) / (n * (n - 1) // 2)
+    assert row["avg_distance"] == pytest.approx(want, rel=1e-11) and row["n_pairs"] == n * (n - 1) // 2
+    same = _points(spark, [(i, [2.0, 2.0]) for i in range(101)])
+    assert distance.average_pairwise_distance(same, 2).first()["avg_distance"] == 0.0
+
+
 def test_single_point_and_identical_points(spark):
     one = _points(spark, [(7, [1.0, 1.0])])
     row = diversity.diameter_exact(one, 2).first()
