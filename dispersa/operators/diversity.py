@@ -84,7 +84,8 @@ def diameter_per_group(points: DataFrame, group_col: str) -> DataFrame:
 
     Every partition reduces each of its groups to hull candidates, so a group
     holding a large share of the points is reduced in every task that holds
-    some of it; the candidates are then paired within their group.  Ties go
+    some of it; the few candidates are reduced once more and paired within
+    their group.  Ties go
     to the smallest ``(id_a, id_b)``; a group with one point has diameter 0.0
     and null ids, and a group whose points all coincide has its two smallest
     ids.  Null is a group of its own.
@@ -94,7 +95,8 @@ def diameter_per_group(points: DataFrame, group_col: str) -> DataFrame:
     schema = T.StructType([T.StructField("_gk", T.StringType()), points.schema[group_col],
                            T.StructField("point_id", T.LongType()), T.StructField("x", T.DoubleType()),
                            T.StructField("y", T.DoubleType())])
-    cand = keyed.mapInPandas(kernels.grouped_hull_partition, schema)
+    cand = keyed.mapInPandas(kernels.grouped_hull_partition, schema).repartition("_gk") \
+        .mapInPandas(kernels.grouped_hull_partition, schema)
     a = cand.select("_gk", F.col("point_id").alias("id_a"), F.col("x").alias("ax"), F.col("y").alias("ay"))
     b = cand.select(F.col("_gk").alias("_gk2"), F.col("point_id").alias("id_b"), F.col("x").alias("bx"),
                     F.col("y").alias("by"))

@@ -159,18 +159,30 @@ def matching_solver(k: int, group_cols: list[str], out_cols: list[str]):
     return solve
 
 
-def grouped_hull_partition(batches):
-    """mapInPandas kernel: the hull candidates of every group in one partition."""
-    frames = [pdf for pdf in batches]
-    if not frames:
-        return
+def _grouped_hull_reduce(frames: list[pd.DataFrame]) -> pd.DataFrame:
     pdf = pd.concat(frames, ignore_index=True)
-    for _, part in pdf.groupby("_gk", sort=False, dropna=False):
-        ids = part["point_id"].to_numpy(dtype=np.int64)
-        xs = part["x"].to_numpy(dtype=np.float64)
-        ys = part["y"].to_numpy(dtype=np.float64)
-        keep = _hull_reduce(ids, xs, ys)
-        yield part.iloc[keep]
+    ids = pdf["point_id"].to_numpy(dtype=np.int64)
+    xs, ys = pdf["x"].to_numpy(dtype=np.float64), pdf["y"].to_numpy(dtype=np.float64)
+    groups = pdf.groupby("_gk", sort=False, dropna=False).indices.values()
+    return pdf.iloc[np.concatenate([at[_hull_reduce(ids[at], xs[at], ys[at])] for at in groups])]
+
+
+def grouped_hull_partition(batches):
+    """mapInPandas kernel: the hull candidates of every group in one partition.
+
+    The points held are reduced whenever they have doubled, so memory grows
+    with the candidates and not with the partition.
+    """
+    held, rows, limit = [], 0, 4 * HULL_TASK_POINTS
+    for pdf in batches:
+        held.append(pdf)
+        rows += len(pdf)
+        if rows > limit:
+            held = [_grouped_hull_reduce(held)]
+            rows = len(held[0])
+            limit = max(4 * HULL_TASK_POINTS, 2 * rows)
+    if rows:
+        yield _grouped_hull_reduce(held)
 
 
 def heaviest_disk(axes: list[str]):

@@ -11,10 +11,11 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dispersa.operators import boxes, centers, distance, distance_sum, diversity, positions
+from dispersa.operators import boxes, centers, distance, distance_sum, diversity, kernels, positions
 from dispersa.operators.kernels import greedy_matching_local
 from dispersa.sources.points import (classify_vectors, current_pickups, invalid_point_lines,
                                      pickup_points, read_points)
@@ -163,6 +164,22 @@ def test_diameter_per_group_matches_brute_force(spark):
         assert got[g] == (d, a, b), g
 
 
+def test_hull_candidates_of_groups_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(kernels, "HULL_TASK_POINTS", 100)
+    reduced, sizes = kernels._grouped_hull_reduce, []
+
+    def measured(frames):
+        sizes.append(sum(map(len, frames)))
+        return reduced(frames)
+
+    monkeypatch.setattr(kernels, "_grouped_hull_reduce", measured)
+    at = np.random.default_rng(1).uniform(size=(10_000, 2))
+    rows = pd.DataFrame({"_gk": np.where(np.arange(10_000) % 3 == 0, "a", None), "point_id": np.arange(10_000), "x": at[:, 0], "y": at[:, 1]})
+    found = pd.concat(kernels.grouped_hull_partition(rows[i:i + 50] for i in range(0, 10_000, 50)))
+    assert max(sizes) <= 450
+    assert set(found["point_id"]) == set(reduced([rows])["point_id"])
+
+
 def test_matching_fixture(spark):
     pts = _points(spark, RECT)
     assert [r["point_id"] for r in diversity.diverse_matching(pts, 3, 2).orderBy("rank").collect()] == [0, 2, 1]
