@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from dispersa.operators.centers import refine_centers
@@ -99,6 +100,22 @@ def test_histogram_of_distances(spark):
     assert [tuple(r) for r in rows] == [(0, 0.0, 0.5, 1), (2, 1.0, 1.5, 2), (3, 1.5, 2.0, 1), (5, 2.5, 3.0, 2)]
 
 
+def test_histogram_of_planar_points_equals_all_pairs(spark):
+    # A crowd, points on a lattice (distances on the borders of bands), copies and two far points.
+    rng = np.random.default_rng(5)
+    places = np.concatenate([rng.normal(0, 0.3, (2000, 2)), rng.integers(-9, 9, (500, 2)) / 16, [[0.1, -0.0]] * 300, [[50.0, 4.0], [-70.0, 9.0]]])
+    points = spark.createDataFrame([(i, v) for i, v in enumerate(places.tolist())], "point_id long, v array<double>")
+    for width in (0.0625, 0.1, 1000.0):
+        a, b = np.triu_indices(len(places), 1)
+        dx, dy = (places[a] - places[b]).T
+        expected = np.unique(np.floor(np.sqrt(dx * dx + dy * dy) / width), return_counts=True)
+        found = pairwise_distance_histogram(points, width, 2).orderBy("band")
+        assert [(r.band, r.n_pairs) for r in found.collect()] == list(zip(*expected))
+    # No join of all points with all others is planned.
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+    assert pairwise_distance_histogram(points.limit(1), 0.5, 2).count() == pairwise_distance_histogram(points.limit(0), 0.5, 2).count() == 0
+
+
 def test_centers_move_to_the_mean_of_their_points(spark):
     points = spark.createDataFrame([("a", [0.0]), ("a", [2.0]), ("a", [10.0]), ("b", [1.0])], "kind string, v array<double>")
     centers = spark.createDataFrame([("a", 1, [3.0]), ("a", 2, [8.0]), ("a", 3, [99.0]), ("c", 4, [0.0])],
