@@ -19,52 +19,52 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dispersa.llm.word_pieces import WordTable, id_lists, kept_while_broadcast, read_tokenizer, text_slices
+from dispersa.llm.bpe import byte_letters
+from dispersa.llm.word_pieces import REMEMBERED_CHARACTERS, PieceTable, WordTable, kept_while_broadcast, read_tokenizer, text_slices
 
 END_ID = 2
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 PAGE_BYTES = 256 * 1024
 
+# Text encoded at a time; the more, the fewer times a word is looked up.
+SLICE_BYTES = 6_000_000
+
 FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, ids array<int>"
 
 
 def _library_encoder(tokenizer: Tokenizer):
-    """Encodes words through the library in one text, cut again where a word ends."""
-    ends = np.zeros(tokenizer.get_vocab_size(), bool)
-    ends[[i for t, i in tokenizer.get_vocab().items() if t.endswith(tokenizer.model.end_of_word_suffix)]] = True
-
-    def encode(words: list[str]) -> list[list[int]]:
-        out: list[list[int]] = []
-        for first in range(0, len(words), 10_000):
-            text = " ".join(words[first:first + 10_000])
-            ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            begin = 0
-            for stop in np.flatnonzero(ends[ids]).tolist():
-                out.append(ids[begin:stop + 1])
-                begin = stop + 1
-        return out
+    """Encodes words one by one with the library's model, which takes their bytes as letters."""
+    letters, model = byte_letters(), tokenizer.model
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        for w in words:
+            plain = w.isascii() and w.isprintable()
+            yield [t.id for t in model.tokenize(w if plain else "".join([letters[b] for b in w.encode()]))]
 
     return encode
 
 
-def _word_table(tokenizer: str) -> WordTable:
+def _word_table(tokenizer: str) -> PieceTable:
     """The table of a tokenizer file's text, filled by the library."""
-    return WordTable(json.loads(tokenizer), _library_encoder(Tokenizer.from_str(tokenizer)))
+    encode = _library_encoder(Tokenizer.from_str(tokenizer))
+    return PieceTable(WordTable(json.loads(tokenizer), encode, REMEMBERED_CHARACTERS // 4))
 
 
 def _writer(tokenizer, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = kept_while_broadcast(tokenizer.value, "library", _word_table)
-        end, part, start = np.array([end_id], np.int32).tobytes(), TaskContext.get().partitionId(), 0
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, texts in text_slices(batch):
-                ids = [e + end for _, e in table.ids(texts)]
-                sizes = np.array([len(e) // 4 for e in ids], np.int64)
-                starts = start + np.cumsum(sizes) - sizes
-                start += int(sizes.sum())
+            for rows, texts in text_slices(batch, SLICE_BYTES):
+                ids, borders = table.ids(texts)
+                ids = np.insert(ids, borders[1:], end_id)
+                borders = borders + np.arange(len(borders), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts),
-                    pa.array(sizes), id_lists(ids)], ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
+                    rows.column("doc_id"), pa.array(np.full(len(texts), part, np.int32)),
+                    pa.array(start + borders[:-1].astype(np.int64)), pa.array(np.diff(borders).astype(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(borders), pa.array(ids))],
+                    ["doc_id", "part", "start_in_part", "n_tokens", "ids"])
+                start += len(ids)
 
     return encode
 

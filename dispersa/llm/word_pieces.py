@@ -12,17 +12,21 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from dispersa.llm.shingles import text_chunks
+from dispersa.llm.shingles import CHUNK_BYTES, text_chunks
 
 # Characters of distinct words that a Python process remembers before it starts over.
 REMEMBERED_CHARACTERS = 8_000_000
 
+# Bytes of pieces and their ids that a table of Arrow arrays holds before it starts over.
+REMEMBERED_BYTES = 100_000_000
+
 # A word of Latin letters, maybe with one mark after it: the tokenizer's pattern cuts it just there.
 SIMPLE = re.compile("([a-z\u00df-\u00f6\u00f8-\u024f]+)([.,;:!?]?)").fullmatch
 
@@ -46,7 +50,7 @@ class WordTable:
     tokenizer's pattern.  ``encode`` gives the id lists of a list of words.
     """
 
-    def __init__(self, spec: dict, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED_CHARACTERS):
+    def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[list[int]]], remembered: int = REMEMBERED_CHARACTERS):
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split).findall
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -59,29 +63,26 @@ class WordTable:
         self.known = {" " + t: array("i", [i]).tobytes() for t, i in self.special.items()}
         self.characters = 0
 
-    def cut(self, text: str) -> list[str]:
-        """The pieces of a text; the names of special tokens are pieces of their own."""
+    def cut(self, text: str) -> str:
+        """The pieces of a text, one a line; the names of special tokens are pieces of their own."""
         if self.borders and "<" in text:
             parts = self.borders.split(text)
             if len(parts) > 1:
-                return [w for p in parts for w in ([" " + p] if p in self.special else self._cut(p))]
+                return "\n".join([" " + p if p in self.special else self._cut(p) for p in parts])
         return self._cut(text)
 
     @staticmethod
-    def _cut(text: str) -> list[str]:
+    def _cut(text: str) -> str:
         if not text.isascii():
             # Each letter is lower-cased by itself, so a final sigma is like any other.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return text.lower().replace("\n", " ").split(" ")
+        return text.lower().replace(" ", "\n")
 
-    def ids(self, texts: list[str]) -> list[tuple[list[str], bytes]]:
-        """For every text its pieces and its ids as 32-bit integers."""
-        if self.characters > self.remembered:
-            self._start_over()
+    def _learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces that are not known yet."""
         known = self.known
-        cut = [self.cut(t) for t in texts]
         words, marked, others = [], [], {}
-        for piece in set().union(*cut).difference(known):
+        for piece in pieces:
             simple = SIMPLE(piece)
             if simple is None:
                 others[piece] = self.words(piece)
@@ -98,7 +99,50 @@ class WordTable:
         for piece, parts in others.items():
             known[piece] = b"".join([known[w] for w in parts])
         self.characters += sum(map(len, words)) + sum(len(w) + 1 for w, _ in marked) + sum(map(len, others))
-        return [(pieces, b"".join(map(known.__getitem__, pieces))) for pieces in cut]
+
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every piece as 32-bit integers."""
+        if self.characters > self.remembered:
+            self._start_over()
+        self._learn({p for p in pieces if p not in self.known})
+        return list(map(self.known.__getitem__, pieces))
+
+    def ids(self, texts: list[str]) -> list[tuple[list[str], bytes]]:
+        """For every text its pieces and its ids as 32-bit integers."""
+        if self.characters > self.remembered:
+            self._start_over()
+        cut = [self.cut(t).split("\n") for t in texts]
+        self._learn(set().union(*cut).difference(self.known))
+        return [(pieces, b"".join(map(self.known.__getitem__, pieces))) for pieces in cut]
+
+
+class PieceTable:
+    """The ids of many pieces as Arrow arrays, which take far less memory than a table of Python's strings.
+
+    Only pieces that are not in there go through ``words``.
+    """
+
+    def __init__(self, words: WordTable):
+        self.words = words
+        self._start_over()
+
+    def _start_over(self) -> None:
+        self.pieces, self.lists = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's ids begin and the last one's end."""
+        if self.pieces.nbytes + self.lists.nbytes > REMEMBERED_BYTES:
+            self._start_over()
+        cut = pc.split_pattern(pa.array([self.words.cut(t) for t in texts], pa.string()), "\n")
+        pieces = cut.values.dictionary_encode()
+        at = pc.index_in(pieces.dictionary, self.pieces)
+        new = pieces.dictionary.filter(at.is_null())
+        place = at.fill_null(-1).to_numpy().copy()
+        place[place < 0] = len(self.pieces) + np.arange(len(new))
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        self.lists = pa.concat_arrays([self.lists, id_lists(self.words.piece_ids(new.to_pylist()))])
+        found = self.lists.take(pa.array(place[pieces.indices.to_numpy()]))
+        return found.values.to_numpy(), found.offsets.to_numpy()[cut.offsets.to_numpy()]
 
 
 def kept_while_broadcast(tokenizer: dict, name: str, make: Callable[[str], object]):
@@ -112,9 +156,9 @@ def kept_while_broadcast(tokenizer: dict, name: str, make: Callable[[str], objec
     return tokenizer[name]
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Pieces of a batch of a few megabytes of text, with their texts (null: empty)."""
-    for first, _, offsets in text_chunks(batch.column("text")):
+def text_slices(batch: pa.RecordBatch, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Pieces of a batch with about ``size`` bytes of text each, with their texts (null: empty)."""
+    for first, _, offsets in text_chunks(batch.column("text"), size):
         part = batch.slice(first, len(offsets) - 1)
         yield part, part.column("text").fill_null("").to_pylist()
 

@@ -5,6 +5,7 @@ All texts, addresses, numbers and keys here are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -15,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dispersa.llm import (bpe, decontamination, language, licenses, near_duplicates, near_vectors, personal_data,
-                          quality, sharding, token_files)
+                          quality, sharding, token_files, word_pieces)
 from dispersa.llm.queries import tokenizer_path
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -83,6 +84,20 @@ def test_token_files_return_what_was_written(spark, documents, nothing, twice, s
     assert token_files.token_positions(spark, f"{scratch}/twice").count() == 5
 
 
+def test_known_pieces_are_not_encoded_again():
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        spec = f.read()
+    library, encoded = Tokenizer.from_str(spec), []
+    encode = token_files._library_encoder(library)
+    table = word_pieces.PieceTable(word_pieces.WordTable(json.loads(spec), lambda words: encoded.extend(words) or encode(words)))
+    texts = ["The cat's 12 caf\u00e9s, \u03a3\u03af\u03c3\u03c5\u03c6\u03bf\u03a3!\n\nthe\tcat <|endoftext|>cat", "", " \x01\u6771\u4eac the...", "e\u0301 <|no|> \u0130"]
+    for _ in range(2):
+        ids, borders = table.ids(texts)
+        for text, found in zip(texts, np.split(ids, borders[1:-1])):
+            assert found.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(encoded) == len(set(encoded)) > 0
+
+
 def test_near_duplicates(documents, nothing, twice):
     rows = {r.doc_id: r for r in near_duplicates.near_duplicates(documents).collect()}
     assert {i: r.component_id for i, r in rows.items() if i != r.component_id} == {5: 4, 6: 4}
