@@ -131,6 +131,18 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .select("a", "b")
 
 
+def _spanning(links: DataFrame) -> DataFrame:
+    """Fewer links that join the same documents: each ``a``, and all it is linked with, to the smallest of these.
+
+    A document is linked with at most one pivot in each of its lists, so its
+    array is short.  Large groups share most of their pivots, so about one or two
+    links for each member remain.
+    """
+    near = links.groupBy("a").agg(F.collect_set("b").alias("pivots"))
+    return near.select(F.explode(F.array_union(F.array("a"), "pivots")).alias("a"), F.array_min("pivots").alias("b")) \
+        .where(F.col("a") != F.col("b")).distinct()
+
+
 def _open_lists(members: DataFrame, found: DataFrame) -> DataFrame:
     """``(list, doc_id, component)`` of the lists whose members lie in different components."""
     placed = stored(members.join(found, F.col("doc_id") == F.col("id"), "left").select(
@@ -169,8 +181,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         order = F.xxhash64(F.lit(turn), F.pmod("list", F.lit(PIVOTS)), "doc_id")
         pivots = placed.groupBy("list").agg(F.min(F.struct(order, "doc_id", "component")).alias("pivot"))
         pairs = placed.join(stored(pivots, "pivots"), "list").where(F.col("component") != F.col("pivot.component")) \
-            .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
-        new = stored(_linked(pairs.distinct(), sets), "pivot-links")
+            .groupBy(F.least("doc_id", "pivot.doc_id").alias("low"), F.greatest("doc_id", "pivot.doc_id").alias("high")) \
+            .agg(F.min(F.struct("doc_id", F.col("pivot.doc_id").alias("pivot"))).alias("pair")) \
+            .select(F.col("pair.doc_id").alias("a"), F.col("pair.pivot").alias("b"))
+        new = stored(_spanning(_linked(pairs, sets)), "pivot-links")
         links = new if links is None else links.unionByName(new)
         found = components(links, "a", "b")
         placed = _open_lists(members, found)

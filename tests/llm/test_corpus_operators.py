@@ -125,6 +125,16 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.doc_id: r.component_id for r in found} == component
 
 
+def test_a_large_group_of_near_copies_is_held_by_few_links(spark, monkeypatch):
+    """Each member is compared with several others, but few links for each are enough to find the group."""
+    base, links, find = prose(8, 200), [], near_duplicates.components
+    rows = [(i, " ".join([*base[:i % 200], f"other{i}", *base[i % 200 + 1:]])) for i in range(400)]
+    monkeypatch.setattr(near_duplicates, "components", lambda df, a, b: links.append(df.count()) or find(df, a, b))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert len(rows) - 1 <= max(links) < 2 * len(rows)
+
+
 def test_benchmark_passages(spark, documents, nothing, twice):
     items = {1: PASSAGE, 2: "word", 3: None, 4: "not there at all", 5: "same same"}
     benchmark = spark.createDataFrame([*items.items(), (1, PASSAGE), (None, "café")], "item_id long, text string")
