@@ -161,3 +161,21 @@ def test_lines_keep_their_positions_however_files_are_split(spark, scratch):
         got.setdefault(os.path.basename(r["file_path"]), []).append((r["line_no"], r["text"]))
     for name, text in files.items():
         assert sorted(got[name]) == list(enumerate(_lines(text))), name
+
+
+def test_a_load_opens_each_file_once(spark, scratch, monkeypatch):
+    os.mkdir(f"{scratch}/in")
+    for name, text in (("a.txt", "one\ntwo\n"), ("b.txt", "three")):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    plans, write = [], ingest.tables.write_batch
+    monkeypatch.setattr(ingest.tables, "write_batch", lambda df, *a: plans.append(
+        df._jdf.queryExecution().withCachedData().toString()) or write(df, *a))
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for _ in range(2):
+        ingest.ingest_text_files(spark, f"{scratch}/in", f"{scratch}/stored", "([^/]+)$")
+    # The lines are kept while they are numbered, and no longer than the load.
+    assert len(plans) == 2 and all("InMemoryRelation" in plan and "Relation [value" not in plan for plan in plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+    assert sorted(map(tuple, ingest.stored_file_lines(spark, f"{scratch}/stored").collect())) == [
+        ("a.txt", 0, "one"), ("a.txt", 1, "two"), ("b.txt", 0, "three")]
